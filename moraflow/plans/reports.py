@@ -219,7 +219,9 @@ def arrears_streaks(fact: DataFrame) -> DataFrame:
     ).drop("_island")
 
 
-_WORST = F.create_map(F.lit(S.OVERDUE), F.lit(3), F.lit(S.PREVENTIVE), F.lit(2), F.lit(S.EXCLUDED), F.lit(1))
+def _severity(c: F.Column) -> F.Column:
+    """Rank of a class from worst (3, MORA) to best (1, EXCLUIDO)."""
+    return F.when(c == S.OVERDUE, 3).when(c == S.PREVENTIVE, 2).when(c == S.EXCLUDED, 1).otherwise(0)
 
 
 def customer_exposure(fact: DataFrame) -> DataFrame:
@@ -227,7 +229,7 @@ def customer_exposure(fact: DataFrame) -> DataFrame:
     snapshot, with the worst class."""
     latest = fact.groupBy("empresa").agg(F.max("fecha_carga").alias("fecha_carga"))
     current = fact.join(latest, ["empresa", "fecha_carga"], "left_semi")
-    worst = F.max(F.struct(_WORST[F.col("clasificacion")].alias("r"), F.col("clasificacion").alias("c")))
+    worst = F.max(F.struct(_severity(F.col("clasificacion")).alias("r"), F.col("clasificacion").alias("c")))
     return (
         current.where(F.col("cedula").isNotNull())
         .groupBy("cedula")
