@@ -253,6 +253,11 @@ def _rebuilt(spark: SparkSession, tables_dir: str) -> Warehouse:
     return wh
 
 
+def rebuild_star_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact a rebuild defines, in natural-key form, without writing."""
+    return derived_star(spark, tables_dir).fact
+
+
 def rebuild_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild all dimensions and the fact from staging alone; returns the
     written fact with its natural keys."""
