@@ -22,13 +22,16 @@ from moraflow.functions.rules import classify_arrears, days_status
 from moraflow.operators import dimensions as D
 from moraflow.operators.dedupe import first_row_per_key as pick_first_row
 from moraflow.operators.slices import LOAD_ORDER, SLICE, slice_filter as select_slice, with_feed_order
+from moraflow.functions.headers import canonical_names
 from moraflow.plans import calendar as C
+from moraflow.plans import ingest as I
 from moraflow.plans import meta as M
 from moraflow.plans import quality as Q
 from moraflow.plans import reports as R
 from moraflow.plans.load import load_slices, merged_dimensions, natural_fact
 from moraflow.plans.model import DerivedStar
 from moraflow.plans.warehouse import MONTH, Warehouse
+from moraflow.sources import inbox as X
 from moraflow.sources import tables as T
 
 log = logging.getLogger(__name__)
@@ -428,3 +431,93 @@ def missing_deliveries(spark: SparkSession, tables_dir: str, desde=None, hasta=N
 
 def ledger_staging_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.ledger_staging_consistency(T.loaded_files(spark, tables_dir), T.staged_reports(spark, tables_dir))
+
+
+# -- the inbox ----------------------------------------------------------------
+
+
+def _today(today) -> dt.date:
+    return dt.datetime.now(dt.timezone.utc).date() if today is None else dt.date.fromisoformat(str(today))
+
+
+def _inbox(spark: SparkSession, tables_dir: str):
+    return T.inbox_files(spark, tables_dir), T.feed_settings(spark, tables_dir)
+
+
+def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report files of each feed's inbox folder, in feed order then path."""
+    return X.file_manifest(*_inbox(spark, tables_dir))
+
+
+def snapshot_date_from_name(spark: SparkSession, tables_dir: str, today=None) -> DataFrame:
+    files = X.with_snapshot_date(X.manifest(*_inbox(spark, tables_dir)), _today(today))
+    return files.select("path", "nombre_archivo", "fecha_carga", "fecha_valida")
+
+
+def file_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.fingerprint(T.inbox_files(spark, tables_dir))
+
+
+def _deliveries(spark: SparkSession, tables_dir: str, today=None) -> DataFrame:
+    return I.deliveries(*_inbox(spark, tables_dir), _today(today))
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of every readable report file, fields as text."""
+    return I.records(_deliveries(spark, tables_dir)).select("path", "record_no", "fields")
+
+
+def source_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _deliveries(spark, tables_dir).where(F.col("ok")).select("path", "filas")
+
+
+def normalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw header field with its canonical staging name."""
+    raw = (
+        _deliveries(spark, tables_dir)
+        .where(F.col("ok"))
+        .select(F.explode("raw_header").alias("raw_header"))
+        .distinct()
+    )
+    return raw.select("raw_header", F.element_at(canonical_names(F.array("raw_header")), 1).alias("columna"))
+
+
+def dedupe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d = _deliveries(spark, tables_dir).where(F.col("ok"))
+    return d.select("path", "colision", F.posexplode("columnas").alias("pos", "columna")).select(
+        "path", (F.col("pos") + 1).cast("int").alias("posicion"), "columna", "colision"
+    )
+
+
+def conform_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.conformed(_deliveries(spark, tables_dir)).select("path", "record_no", *S.REPORT_COLUMNS)
+
+
+def stamp_snapshot(spark: SparkSession, tables_dir: str, today=None) -> DataFrame:
+    c = I.conformed(_deliveries(spark, tables_dir, today))
+    return c.where(F.col("fecha_valida")).select("path", "record_no", "empresa", "fecha_carga")
+
+
+def type_locale_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = I.typed(_deliveries(spark, tables_dir))
+    return t.select("path", "record_no", *S.AMOUNT_COLUMNS, "valido")
+
+
+def lenient_rule_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from moraflow.operators.conform import lenient_labels
+
+    return lenient_labels(I.conformed(_deliveries(spark, tables_dir)))
+
+
+def unprocessed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = X.manifest(*_inbox(spark, tables_dir)).withColumn("hash_archivo", F.sha2(F.col("content"), 256))
+    return X.unprocessed(files, T.loaded_files(spark, tables_dir)).select("empresa", "path", "nombre_archivo", "hash_archivo")
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = X.manifest(*_inbox(spark, tables_dir)).withColumn("hash_archivo", F.sha2(F.col("content"), 256))
+    return X.duplicate_deliveries(files, T.loaded_files(spark, tables_dir))
+
+
+def late_deliveries(spark: SparkSession, tables_dir: str, horas: float = 36) -> DataFrame:
+    return X.late_deliveries(X.manifest(*_inbox(spark, tables_dir)), horas)
