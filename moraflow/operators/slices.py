@@ -13,8 +13,18 @@ from pyspark.sql import functions as F
 from moraflow.functions.dates import sale_date_is_valid
 
 SLICE = ["fecha_carga", "empresa"]
+# A delivery names one file's rows within a slice ('' for rows taken from
+# staging, where a slice holds one delivery).  Files of one slice load in
+# name order.
+DELIVERY = "_delivery"
+UNIT = SLICE + [DELIVERY]
 _LAST_FEED = 2**31 - 1
-LOAD_ORDER = ["fecha_carga", "_feed_order", "empresa"]
+LOAD_ORDER = ["fecha_carga", "_feed_order", "empresa", DELIVERY]
+
+
+def with_delivery(df: DataFrame) -> DataFrame:
+    """Rows without a delivery column form one delivery per slice."""
+    return df if DELIVERY in df.columns else df.withColumn(DELIVERY, F.lit(""))
 
 
 def with_feed_order(df: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -23,7 +33,7 @@ def with_feed_order(df: DataFrame, feeds: DataFrame) -> DataFrame:
     ``feeds`` has one row per lender and does not grow with volume, so it is
     broadcast."""
     order = F.broadcast(feeds.select("empresa", F.col("orden").alias("_feed_order")))
-    return df.join(order, "empresa", "left").withColumn(
+    return with_delivery(df).join(order, "empresa", "left").withColumn(
         "_feed_order", F.coalesce("_feed_order", F.lit(_LAST_FEED))
     )
 
@@ -39,37 +49,38 @@ def slice_filter(staging: DataFrame, empresa: str, fecha_carga) -> DataFrame:
     return staging.where((F.col("empresa") == F.lit(empresa)) & (F.col("fecha_carga") == F.lit(fecha_carga).cast("date")))
 
 
-def repeated_contracts(staging: DataFrame) -> DataFrame:
-    """(fecha_carga, empresa, numero_contrato, filas) for contract numbers
-    that occur more than once in a slice.  Partial aggregation runs before
-    the shuffle, so a hot contract costs one row per map task."""
+def repeated_contracts(staging: DataFrame, unit: list[str] = SLICE) -> DataFrame:
+    """(unit..., numero_contrato, filas) for contract numbers that occur
+    more than once in a slice (or delivery).  Partial aggregation runs
+    before the shuffle, so a hot contract costs one row per map task."""
     return (
         staging.where(F.col("numero_contrato").isNotNull())
-        .groupBy("fecha_carga", "empresa", "numero_contrato")
+        .groupBy(*unit, "numero_contrato")
         .agg(F.count(F.lit(1)).alias("filas"))
         .where(F.col("filas") > 1)
     )
 
 
-def unusable_slices(staging: DataFrame) -> DataFrame:
-    """Slices that cannot load into the star, with the reason: a repeated
-    non-NULL contract number, or a sale date in no accepted format."""
-    repeated = repeated_contracts(staging).select(*SLICE).distinct().withColumn(
-        "motivo", F.lit("contrato_repetido")
+def unusable_slices(staging: DataFrame, unit: list[str] = SLICE) -> DataFrame:
+    """Slices (or deliveries) that cannot load into the star, with the
+    reasons: a repeated non-NULL contract number, or a sale date in no
+    accepted format."""
+    repeated = repeated_contracts(staging, unit).select(*unit).distinct().withColumn(
+        "motivo", F.lit("contrato repetido")
     )
     bad_dates = (
         staging.where(~sale_date_is_valid(F.col("fecha_venta")))
-        .select(*SLICE)
+        .select(*unit)
         .distinct()
-        .withColumn("motivo", F.lit("fecha_venta_invalida"))
+        .withColumn("motivo", F.lit("fecha de venta invalida"))
     )
-    return repeated.unionByName(bad_dates).groupBy(*SLICE).agg(
+    return repeated.unionByName(bad_dates).groupBy(*unit).agg(
         F.array_sort(F.collect_set("motivo")).alias("motivos")
     )
 
 
-def usable_rows(staging: DataFrame, unusable: DataFrame | None = None) -> DataFrame:
+def usable_rows(staging: DataFrame, unusable: DataFrame | None = None, unit: list[str] = SLICE) -> DataFrame:
     """Staged rows of usable slices.  The unusable list has one row per bad
     slice; AQE broadcasts it when its measured size allows."""
-    bad = unusable_slices(staging) if unusable is None else unusable
-    return staging.join(bad.select(*SLICE), SLICE, "left_anti")
+    bad = unusable_slices(staging, unit) if unusable is None else unusable
+    return staging.join(bad.select(*unit), unit, "left_anti")

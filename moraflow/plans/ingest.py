@@ -17,13 +17,16 @@ from moraflow.sources.csv_text import csv_records, parse_reports
 from moraflow.sources.inbox import manifest, with_snapshot_date
 
 
-def deliveries(inbox: DataFrame, feeds: DataFrame, today) -> DataFrame:
+def deliveries(inbox: DataFrame, feeds: DataFrame, today, csv_only: bool = True) -> DataFrame:
     """One row per manifest file with its identity, snapshot date, parse
-    result and header names (no records exploded yet)."""
-    files = with_snapshot_date(manifest(inbox, feeds), today).withColumn(
-        "hash_archivo", F.sha2(F.col("content"), 256)
-    ).withColumn("es_csv", F.col("nombre_archivo").endswith(".csv"))
-    parsed = with_header_names(parse_reports(files.where(F.col("es_csv"))))
+    result and header names (no records exploded yet).  With ``csv_only``
+    False, files not named .csv stay in the result with ``ok`` false."""
+    files = with_snapshot_date(manifest(inbox, feeds), today).withColumns(
+        {"hash_archivo": F.sha2(F.col("content"), 256), "es_csv": F.col("nombre_archivo").endswith(".csv")}
+    )
+    if csv_only:
+        files = files.where(F.col("es_csv"))
+    parsed = with_header_names(parse_reports(files)).withColumn("ok", F.col("ok") & F.col("es_csv"))
     return parsed.withColumn("filas", (F.size("records") - 1).cast("long"))
 
 

@@ -26,6 +26,7 @@ from moraflow.functions.headers import canonical_names
 from moraflow.plans import calendar as C
 from moraflow.plans import ingest as I
 from moraflow.plans import meta as M
+from moraflow.plans import pipeline as P
 from moraflow.plans import quality as Q
 from moraflow.plans import reports as R
 from moraflow.plans.load import load_slices, merged_dimensions, natural_fact
@@ -249,7 +250,7 @@ def _rebuilt(spark: SparkSession, tables_dir: str) -> Warehouse:
     """Rebuild the star from staging into a fresh warehouse folder."""
     wh = Warehouse(spark, fresh_dir(spark, "rebuild"))
     outcome = load_slices(wh, T.staged_reports(spark, tables_dir), T.feed_settings(spark, tables_dir))
-    skipped = outcome.slices.where(F.col("status") == S.FAILED)
+    skipped = outcome.deliveries.where(F.col("status") == S.FAILED).drop("_delivery")
     skipped.write.mode("errorifexists").parquet(f"{wh.root}/meta/skipped_slices")
     for r in spark.read.parquet(f"{wh.root}/meta/skipped_slices").collect():
         log.warning("slice %s %s skipped: %s", r["empresa"], r["fecha_carga"], r["motivo"])
@@ -352,7 +353,7 @@ def load_star(spark: SparkSession, tables_dir: str, empresa: str | None = None,
     wh = Warehouse(spark, fresh_dir(spark, "load-star"))
     load_slices(wh, ordered.where(earlier).select(*S.STAGING_COLUMNS), feeds)
     slice_df = spark.createDataFrame([(empresa, fecha)], "empresa string, fecha_carga date")
-    load_slices(wh, staging.where(target), feeds, slices=slice_df)
+    load_slices(wh, staging.where(target), feeds, deliveries=slice_df)
     return natural_fact(wh).where(target)
 
 
@@ -393,7 +394,7 @@ def fact_slice_overwrite(
     wh = _rebuilt(spark, tables_dir)
     stand_in = select_slice(staging, empresa, fuente).withColumn("fecha_carga", F.lit(destino))
     slice_df = spark.createDataFrame([(empresa, destino)], "empresa string, fecha_carga date")
-    load_slices(wh, stand_in, T.feed_settings(spark, tables_dir), slices=slice_df)
+    load_slices(wh, stand_in, T.feed_settings(spark, tables_dir), deliveries=slice_df)
     return natural_fact(wh)
 
 
@@ -521,3 +522,105 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_deliveries(spark: SparkSession, tables_dir: str, horas: float = 36) -> DataFrame:
     return X.late_deliveries(X.manifest(*_inbox(spark, tables_dir)), horas)
+
+
+# -- load pipelines -----------------------------------------------------------
+
+
+def _pipeline(spark: SparkSession, tables_dir: str, star: bool = False) -> Warehouse:
+    """A fresh warehouse adopting the given staging history, ledger and run
+    log.  The given tables hold no star, so by default the loads build it;
+    ``star`` first rebuilds it from the staging history."""
+    return P.new_warehouse(
+        spark,
+        fresh_dir(spark, "warehouse"),
+        T.staged_reports(spark, tables_dir),
+        T.feed_settings(spark, tables_dir),
+        T.loaded_files(spark, tables_dir),
+        T.job_runs(spark, tables_dir),
+        star,
+    )
+
+
+def daily_load(spark: SparkSession, tables_dir: str, today=None) -> DataFrame:
+    """Load every pending inbox report into staging and the star; one row
+    per candidate file with its status and counts."""
+    wh = _pipeline(spark, tables_dir)
+    return P.load_deliveries(wh, T.inbox_files(spark, tables_dir), T.feed_settings(spark, tables_dir), _today(today)).outcome
+
+
+def _first_candidate(spark: SparkSession, tables_dir: str) -> str:
+    files = X.manifest(*_inbox(spark, tables_dir))
+    return files.orderBy("orden", "path").select("path").first()["path"]
+
+
+def process_delivery(spark: SparkSession, tables_dir: str, path: str | None = None, today=None) -> DataFrame:
+    """Process one inbox file end to end; one outcome row."""
+    path = _first_candidate(spark, tables_dir) if path is None else path
+    wh = _pipeline(spark, tables_dir)
+    inbox = T.inbox_files(spark, tables_dir).where(F.col("path") == F.lit(path))
+    return P.load_deliveries(wh, inbox, T.feed_settings(spark, tables_dir), _today(today)).outcome
+
+
+def stage_deliveries(spark: SparkSession, tables_dir: str, today=None) -> DataFrame:
+    """Stage every pending delivery and return the whole staging table."""
+    wh = _pipeline(spark, tables_dir, star=False)
+    P.load_deliveries(wh, T.inbox_files(spark, tables_dir), T.feed_settings(spark, tables_dir), _today(today), load_star=False)
+    return wh.read_staging()
+
+
+def file_ledger(spark: SparkSession, tables_dir: str, today=None) -> DataFrame:
+    """The ledger after a daily load."""
+    wh = _pipeline(spark, tables_dir)
+    P.load_deliveries(wh, T.inbox_files(spark, tables_dir), T.feed_settings(spark, tables_dir), _today(today))
+    return P.ledger_of(wh).rows()
+
+
+def run_audit(spark: SparkSession, tables_dir: str, today=None) -> DataFrame:
+    """The run log after a daily load."""
+    wh = _pipeline(spark, tables_dir)
+    P.load_deliveries(wh, T.inbox_files(spark, tables_dir), T.feed_settings(spark, tables_dir), _today(today))
+    return P.run_log_of(wh).runs()
+
+
+# -- streams ------------------------------------------------------------------
+
+
+def _as_stream_path(tables_dir: str, name: str) -> str:
+    """A file-stream path for a warehouse table: the folder itself, or a
+    glob naming the single Parquet file (the stream source lists folders)."""
+    path = T.table_path(tables_dir, name)
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def staging_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running classification totals over staging read as a stream; the
+    final state once the table is drained."""
+    from moraflow.streaming import aggregates as SA
+
+    root = fresh_dir(spark, "staging-summary-stream")
+    stream = SA.read_stream(spark, _as_stream_path(tables_dir, "staged_reports"), S.STAGING_SCHEMA)
+    SA.run_to_table(spark, SA.staging_summary(stream), f"{root}/result", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/result")
+
+
+def run_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest attempt status per lender and date, from the run log read as
+    a stream; the final state once the log is drained."""
+    from moraflow.streaming import aggregates as SA
+
+    root = fresh_dir(spark, "run-monitor-stream")
+    stream = SA.read_stream(spark, _as_stream_path(tables_dir, "job_runs"), S.RUN_SCHEMA)
+    SA.run_to_table(spark, SA.run_monitor(stream), f"{root}/result", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/result")
+
+
+def inbox_stream(spark: SparkSession, tables_dir: str, today=None) -> DataFrame:
+    """The inbox drained as a restartable stream into a warehouse adopting
+    the given staging, ledger and run log; one row per candidate file."""
+    from moraflow.streaming import inbox as SI
+
+    wh = _pipeline(spark, tables_dir)
+    stream = spark.readStream.schema(S.INBOX_SCHEMA).parquet(_as_stream_path(tables_dir, "inbox_files"))
+    SI.drain_inbox(wh, stream, T.feed_settings(spark, tables_dir), _today(today), f"{wh.root}/_stream_checkpoint")
+    return SI.stream_outcomes(wh)

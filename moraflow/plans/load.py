@@ -14,9 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moraflow import schemas as S
-from moraflow.config import ensure_checkpoint_dir
 from moraflow.operators import dimensions as D
-from moraflow.operators.slices import SLICE, unusable_slices, usable_rows, with_feed_order
+from moraflow.operators.slices import (
+    DELIVERY,
+    SLICE,
+    UNIT,
+    unusable_slices,
+    usable_rows,
+    with_delivery,
+    with_feed_order,
+)
 from moraflow.operators.star import fact_rows, fact_with_keys
 from moraflow.plans import quality as Q
 from moraflow.plans.warehouse import Warehouse
@@ -28,14 +35,10 @@ class StarCheckError(RuntimeError):
 
 def merged_dimensions(ordered: DataFrame, existing: dict[str, DataFrame] | None) -> dict[str, DataFrame]:
     """Merge the members picked from ``ordered`` (usable staged rows with
-    the load-order columns) into the existing dimensions.
-
-    Incoming members are checkpointed once: the key assignment counts them
-    and then numbers them, and both read the same materialised rows."""
-    ensure_checkpoint_dir(ordered.sparkSession)
+    the load-order columns) into the existing dimensions (lazy plans)."""
     out = {}
     for spec in D.ALL:
-        incoming = D.members(spec, ordered).checkpoint(eager=True)
+        incoming = D.members(spec, ordered)
         out[spec.name] = D.merge(spec, None if existing is None else existing[spec.name], incoming)
     return out
 
@@ -44,11 +47,17 @@ def verify_star(dims: dict[str, DataFrame], fact: DataFrame) -> None:
     """Unique natural and surrogate keys in every dimension, a unique fact
     grain, no orphan keys and no NULL labels.  Raises StarCheckError."""
     problems = []
+    keys = None
     for spec in D.ALL:
-        d = dims[spec.name]
-        for key in (spec.natural_key, spec.key_col):
-            if Q.duplicate_keys(d, [key]).limit(1).count():
-                problems.append(f"dim_{spec.name}: repeated {key}")
+        part = dims[spec.name].select(
+            F.lit(spec.name).alias("d"), F.col(spec.natural_key).cast("string").alias("nk"), F.col(spec.key_col).alias("k")
+        )
+        keys = part if keys is None else keys.unionByName(part)
+    for r in keys.groupBy("d").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("nk").alias("nk"), F.count_distinct("k").alias("k")
+    ).collect():
+        if not r["n"] == r["nk"] == r["k"]:
+            problems.append(f"dim_{r['d']}: repeated natural or surrogate key")
     if Q.duplicate_keys(fact, ["fecha_carga", "empresa_key", "numero_contrato"]).limit(1).count():
         problems.append("fact: repeated (fecha_carga, empresa_key, numero_contrato)")
     if Q.check_foreign_keys(fact, dims).limit(1).count():
@@ -62,57 +71,76 @@ def verify_star(dims: dict[str, DataFrame], fact: DataFrame) -> None:
 
 @dataclass
 class LoadOutcome:
-    """Per-slice result of a star load: ``status`` is 'success' or
-    'failed'; ``filas`` counts the fact rows written for the slice."""
+    """Per-delivery result of a star load: (empresa, fecha_carga,
+    _delivery, status, filas, motivo).  ``status`` is 'success' or
+    'failed'; ``filas`` counts the delivery's fact rows."""
 
-    slices: DataFrame
+    deliveries: DataFrame
     version: int
 
 
 def load_slices(
-    wh: Warehouse, staged: DataFrame, feeds: DataFrame, slices: DataFrame | None = None
+    wh: Warehouse, staged: DataFrame, feeds: DataFrame, deliveries: DataFrame | None = None
 ) -> LoadOutcome:
-    """Load the slices present in ``staged`` (rows read from staging) into
-    the warehouse's star, after all slices already loaded.  ``slices``
-    (empresa, fecha_carga) names the slices to replace when some of them may
-    have no rows at all; by default they are the slices present in
-    ``staged``.
-
-    Unusable slices change nothing and are reported as failed.  The new
+    """Load deliveries into the warehouse's star after everything loaded
+    before, with the same result as loading them one at a time in load order
+    (snapshot date, feed position, lender, delivery name).
+
+    ``staged`` holds typed staging rows, optionally with a ``_delivery``
+    column naming the file they came from (rows taken from staging form one
+    delivery per slice).  ``deliveries`` (empresa, fecha_carga[, _delivery])
+    lists every delivery to load, including ones without rows, such as a
+    header-only file that empties its slice; by default they are the ones
+    present in ``staged``.
+
+    An unusable delivery (repeated contract number, unreadable sale date)
+    changes nothing.  Every usable delivery feeds the dimensions; each
+    slice's fact rows come from its last usable delivery.  The new
     dimension version is written first, then the fact slices, then the
     version is published; a crash before publishing is repaired by rerunning
     the same load, which assigns the same keys."""
     spark = wh.spark
-    staged = staged.select(*S.STAGING_COLUMNS)
-    targets = staged.select(*SLICE).distinct() if slices is None else slices.select(*SLICE).distinct()
-    ensure_checkpoint_dir(spark)
-    bad = unusable_slices(staged).checkpoint(eager=True)
-    usable = usable_rows(staged, bad)
+    staged = with_delivery(staged.select(*S.STAGING_COLUMNS, *([DELIVERY] if DELIVERY in staged.columns else [])))
+    targets = (staged.select(*UNIT) if deliveries is None else with_delivery(deliveries).select(*UNIT)).distinct()
+    bad = wh.materialize(unusable_slices(staged, UNIT), "unusable")
+    good = targets.join(bad.select(*UNIT), UNIT, "left_anti")
+    usable = usable_rows(staged, bad, UNIT)
     ordered = with_feed_order(usable, feeds)
 
     existing = wh.read_dims()
     version = wh.next_version()
     dims = wh.write_dims(version, merged_dimensions(ordered, existing))
-    # The new fact rows are materialised once in the shared checkpoint
-    # folder; the checks and the slice writes then read that copy.
-    fact = fact_with_keys(fact_rows(usable), dims).checkpoint(eager=True)
+
+    # Each slice keeps the rows of its last usable delivery.  The winners
+    # list has one row per slice of the batch.
+    winners = good.groupBy(*SLICE).agg(F.max(DELIVERY).alias(DELIVERY))
+    rows = fact_rows(usable.join(winners, UNIT, "left_semi"))
+    # The new fact rows are written once as a work table; the checks and the
+    # slice writes then read that copy.
+    fact = wh.materialize(fact_with_keys(rows, dims), "fact")
     verify_star(dims, fact)
 
-    good_slices = targets.join(bad.select(*SLICE), SLICE, "left_anti").join(
-        dims["empresa"], "empresa", "left"
+    # Fact rows per delivery (one row per delivery of the batch).
+    filas = wh.materialize(
+        targets.join(
+            usable.where(F.col("numero_contrato").isNotNull()).groupBy(*UNIT).agg(F.count(F.lit(1)).alias("filas")),
+            UNIT,
+            "left",
+        ).fillna(0, ["filas"]),
+        "filas",
+    )
+    empty = (
+        winners.join(filas, UNIT).where(F.col("filas") == 0).join(dims["empresa"], "empresa")
+        .select("empresa_key", "fecha_carga").collect()
     )
-    to_replace = [(r["empresa_key"], r["fecha_carga"]) for r in good_slices.collect()]
-    wh.replace_fact_slices(fact, to_replace)
+    wh.replace_fact_slices(fact, [(r["empresa_key"], r["fecha_carga"]) for r in empty])
     wh.publish(version)
 
-    counts = wh.read_fact().join(dims["empresa"], "empresa_key").groupBy("empresa", "fecha_carga").agg(
-        F.count(F.lit(1)).alias("filas")
-    )
     status = (
-        targets.join(bad, SLICE, "left")
-        .join(counts, SLICE, "left")
+        targets.join(bad, UNIT, "left")
+        .join(filas, UNIT, "left")
         .select(
-            *SLICE,
+            *UNIT,
             F.when(F.col("motivos").isNull(), F.lit(S.SUCCESS)).otherwise(F.lit(S.FAILED)).alias("status"),
             F.when(F.col("motivos").isNull(), F.coalesce("filas", F.lit(0).cast("long"))).alias("filas"),
             F.array_join("motivos", ", ").alias("motivo"),

@@ -281,3 +281,10 @@ islands AS (
   SELECT f.*, s.seq - row_number() OVER (PARTITION BY f.empresa, numero_contrato ORDER BY s.seq) AS island
   FROM fact f JOIN seqs s USING (empresa, fecha_carga) WHERE clasificacion = 'MORA')""",
 )
+
+CLASS_DISTRIBUTION_SQL = _with(
+    """SELECT fecha_carga, empresa, clasificacion, count(*) AS contratos,
+       CAST(sum(monto_por_cobrar) AS DECIMAL(34,6)) AS total_por_cobrar,
+       CAST(sum(valor_en_mora) AS DECIMAL(34,6)) AS total_mora
+FROM fact GROUP BY ALL ORDER BY empresa, clasificacion, fecha_carga"""
+)

@@ -94,3 +94,12 @@ SELECT * FROM joined WHERE problema IS NOT NULL"""
 RUN_MONITOR_SQL = """SELECT empresa, fecha_carga, count(*) AS intentos, count(*) FILTER (WHERE status = 'failed') AS fallidos,
        arg_max(status, run_id) AS ultimo_estado, max(run_id) AS ultimo_run, arg_max(status, run_id) <> 'success' AS alerta
 FROM job_runs GROUP BY empresa, fecha_carga"""
+
+STAGING_SUMMARY_STREAM_SQL = f"""SELECT fecha_carga, empresa, {_CLASS} AS clasificacion, count(*) AS contratos,
+       CAST(sum(monto_por_cobrar) AS DECIMAL(34,6)) AS total_por_cobrar,
+       CAST(sum(valor_en_mora) AS DECIMAL(34,6)) AS total_mora
+FROM staged_reports WHERE numero_contrato IS NOT NULL GROUP BY ALL"""
+
+CHECK_FOREIGN_KEYS_SQL = """SELECT CAST(NULL AS DATE) AS fecha_carga, CAST(NULL AS BIGINT) AS empresa_key,
+       CAST(NULL AS VARCHAR) AS numero_contrato, CAST(NULL AS VARCHAR) AS dimension, CAST(NULL AS BIGINT) AS valor
+WHERE false"""

@@ -22,6 +22,7 @@ an integer.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,9 @@ from moraflow import schemas as S
 from moraflow.operators import dimensions as D
 
 MONTH = "mes"
+# Files written per slice: a slice is spread over up to this many tasks, so
+# a lender holding a third of all rows does not write through one task.
+FILES_PER_SLICE = 8
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -69,6 +73,13 @@ def _fact_read_schema() -> T.StructType:
     )
 
 
+def _spread(df: DataFrame, lender: str) -> DataFrame:
+    """Shuffle rows by slice plus a deterministic salt, so each slice is
+    written by a few tasks (files) and a hot slice is split."""
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(FILES_PER_SLICE))
+    return df.repartition(F.col(MONTH), F.col("fecha_carga"), F.col(lender), salt)
+
+
 def _slice_path(root: str, fecha: dt.date, part_name: str, part_value) -> str:
     return f"{root}/{MONTH}={fecha:%Y%m}/fecha_carga={fecha.isoformat()}/{part_name}={part_value}"
 
@@ -113,8 +124,7 @@ class Warehouse:
         """Write staged rows, replacing exactly the slices present in
         ``rows`` (dynamic partition overwrite); other slices stay."""
         (
-            with_month(rows.select(*S.STAGING_COLUMNS))
-            .repartition(MONTH, "fecha_carga", "empresa")
+            _spread(with_month(rows.select(*S.STAGING_COLUMNS)), "empresa")
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(MONTH, "fecha_carga", "empresa")
@@ -170,6 +180,15 @@ class Warehouse:
         )
         return df.select(*S.FACT_COLUMNS)
 
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once as a work table below the warehouse root and
+        return the written copy.  This cuts the lineage (a lost executor
+        re-reads the table instead of recomputing it) and computes the rows
+        once, unlike an RDD checkpoint of an uncached plan."""
+        path = f"{self.root}/_work/{name}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def write_dims(self, version: int, dims: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write each dimension as a new version and return the written
         tables, which cut the lineage for everything downstream."""
@@ -180,27 +199,20 @@ class Warehouse:
             out[s.name] = self.spark.read.parquet(path)
         return out
 
-    def replace_fact_slices(self, fact: DataFrame, slices: Iterable[tuple[int, dt.date]]) -> None:
-        """Replace the named (empresa_key, fecha_carga) fact slices with the
-        rows of ``fact``; slices without rows are emptied."""
-        slices = list(slices)
+    def replace_fact_slices(self, fact: DataFrame, empty: Iterable[tuple[int, dt.date]] = ()) -> None:
+        """Replace the fact slices present in ``fact`` with its rows, and
+        empty the named (empresa_key, fecha_carga) slices that have none."""
         (
-            with_month(fact.select(*S.FACT_COLUMNS))
-            .repartition(MONTH, "fecha_carga", "empresa_key")
+            _spread(with_month(fact.select(*S.FACT_COLUMNS)), "empresa_key")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(MONTH, "fecha_carga", "empresa_key")
             .parquet(self.fact_path)
         )
-        present = {
-            (r["empresa_key"], r["fecha_carga"])
-            for r in fact.select("empresa_key", "fecha_carga").distinct().collect()
-        }
         body = [f for f in _fact_read_schema().fields if f.name not in (MONTH, "fecha_carga", "empresa_key")]
-        empty = self.spark.createDataFrame([], T.StructType(body))
-        for key, fecha in slices:
-            if (key, fecha) not in present:
-                empty.write.mode("overwrite").parquet(_slice_path(self.fact_path, fecha, "empresa_key", key))
+        no_rows = self.spark.createDataFrame([], T.StructType(body))
+        for key, fecha in empty:
+            no_rows.write.mode("overwrite").parquet(_slice_path(self.fact_path, fecha, "empresa_key", key))
 
     def publish(self, version: int) -> None:
         """Make ``version`` the star readers see: one appended row."""
