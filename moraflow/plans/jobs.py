@@ -624,3 +624,16 @@ def inbox_stream(spark: SparkSession, tables_dir: str, today=None) -> DataFrame:
     stream = spark.readStream.schema(S.INBOX_SCHEMA).parquet(_as_stream_path(tables_dir, "inbox_files"))
     SI.drain_inbox(wh, stream, T.feed_settings(spark, tables_dir), _today(today), f"{wh.root}/_stream_checkpoint")
     return SI.stream_outcomes(wh)
+
+
+# -- risk scoring -------------------------------------------------------------
+
+
+def arrears_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current contract's estimated risk of being MORA at its next
+    snapshot, from a logistic model over contract histories."""
+    from moraflow.plans.risk import score_contracts
+
+    model = score_contracts(derived_star(spark, tables_dir).fact)
+    log.info("arrears risk model: held-out AUC %s, accuracy %s", model.held_out_auc, model.held_out_accuracy)
+    return model.scores

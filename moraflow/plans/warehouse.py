@@ -33,9 +33,6 @@ from moraflow import schemas as S
 from moraflow.operators import dimensions as D
 
 MONTH = "mes"
-# Files written per slice: a slice is spread over up to this many tasks, so
-# a lender holding a third of all rows does not write through one task.
-FILES_PER_SLICE = 8
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -74,10 +71,10 @@ def _fact_read_schema() -> T.StructType:
 
 
 def _spread(df: DataFrame, lender: str) -> DataFrame:
-    """Shuffle rows by slice plus a deterministic salt, so each slice is
-    written by a few tasks (files) and a hot slice is split."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(FILES_PER_SLICE))
-    return df.repartition(F.col(MONTH), F.col("fecha_carga"), F.col(lender), salt)
+    """Cluster rows by slice for a partitioned write with Spark's rebalance
+    hint: AQE splits a slice that is too large for one task (a lender with a
+    third of all rows) and coalesces small ones, so files stay sized."""
+    return df.hint("rebalance", MONTH, "fecha_carga", lender)
 
 
 def _slice_path(root: str, fecha: dt.date, part_name: str, part_value) -> str:
@@ -90,6 +87,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Published version as last seen or written by this process (the
+        # warehouse assumes one writer).
+        self._version: int | None = None
+        self._version_read = False
 
     # -- paths -----------------------------------------------------------
     @property
@@ -146,12 +147,14 @@ class Warehouse:
 
     # -- star ------------------------------------------------------------
     def published_version(self) -> int | None:
-        try:
-            df = self.spark.read.schema("version long, published_at timestamp").parquet(self.published_path)
-        except Exception:
-            return None
-        row = df.agg(F.max("version").alias("v")).collect()[0]
-        return row["v"]
+        if not self._version_read:
+            try:
+                df = self.spark.read.schema("version long, published_at timestamp").parquet(self.published_path)
+                self._version = df.agg(F.max("version").alias("v")).collect()[0]["v"]
+            except Exception:
+                self._version = None
+            self._version_read = True
+        return self._version
 
     def next_version(self) -> int:
         v = self.published_version()
@@ -219,3 +222,4 @@ class Warehouse:
         self.spark.createDataFrame(
             [(version,)], "version long"
         ).withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(self.published_path)
+        self._version, self._version_read = version, True
