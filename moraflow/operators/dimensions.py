@@ -131,14 +131,14 @@ def dimension_columns(spec: DimensionSpec) -> list[str]:
     return cols
 
 
-def merge(spec: DimensionSpec, existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
+def merge(spec: DimensionSpec, existing: DataFrame | None, incoming: DataFrame, start: int | None = None) -> DataFrame:
     """Merge incoming members (one row per natural key, already
     materialised) into the current dimension.
 
     Existing members keep their key and frozen attributes; updatable
     attributes take the incoming value, NULL included.  New members are
-    inserted with keys above the current maximum.  Members are never
-    removed."""
+    inserted with keys above the current maximum (``start``, looked up
+    when not given).  Members are never removed."""
     nk = spec.natural_key
     if existing is None:
         new = incoming
@@ -160,7 +160,8 @@ def merge(spec: DimensionSpec, existing: DataFrame | None, incoming: DataFrame)
             )
         else:
             kept = existing
-    keyed = assign_keys(new, nk, spec.key_col, start=max_key(existing, spec.key_col))
+    first = max_key(existing, spec.key_col) if start is None else start
+    keyed = assign_keys(new, nk, spec.key_col, start=first)
     cols = dimension_columns(spec)
     result = keyed.select(*cols)
     return result if kept is None else kept.select(*cols).unionByName(result)

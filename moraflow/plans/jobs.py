@@ -380,7 +380,8 @@ def staging_slice_overwrite(
     wh = Warehouse(spark, fresh_dir(spark, "staging-overwrite"))
     wh.write_staging(staging)
     stand_in = select_slice(staging, empresa, fuente).withColumn("fecha_carga", F.lit(destino))
-    wh.replace_staging_slices(stand_in, [(empresa, destino)])
+    stand_in = wh.materialize(stand_in, "stand-in")
+    wh.replace_staging_slices(stand_in, [] if stand_in.limit(1).count() else [(empresa, destino)])
     return wh.read_staging()
 
 

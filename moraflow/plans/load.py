@@ -36,10 +36,21 @@ class StarCheckError(RuntimeError):
 def merged_dimensions(ordered: DataFrame, existing: dict[str, DataFrame] | None) -> dict[str, DataFrame]:
     """Merge the members picked from ``ordered`` (usable staged rows with
     the load-order columns) into the existing dimensions (lazy plans)."""
+    starts = {spec.name: 0 for spec in D.ALL}
+    if existing is not None:
+        # The six current maxima in one small job.
+        parts = [
+            existing[s.name].agg(F.max(s.key_col).alias("m")).select(F.lit(s.name).alias("d"), "m") for s in D.ALL
+        ]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        starts.update({r["d"]: int(r["m"] or 0) for r in union.collect()})
     out = {}
     for spec in D.ALL:
         incoming = D.members(spec, ordered)
-        out[spec.name] = D.merge(spec, None if existing is None else existing[spec.name], incoming)
+        prior = None if existing is None else existing[spec.name]
+        out[spec.name] = D.merge(spec, prior, incoming, start=starts[spec.name])
     return out
 
 
@@ -58,13 +69,21 @@ def verify_star(dims: dict[str, DataFrame], fact: DataFrame) -> None:
     ).collect():
         if not r["n"] == r["nk"] == r["k"]:
             problems.append(f"dim_{r['d']}: repeated natural or surrogate key")
-    if Q.duplicate_keys(fact, ["fecha_carga", "empresa_key", "numero_contrato"]).limit(1).count():
+    # Grain uniqueness and required columns in one pass: per-grain counts
+    # (combined map-side) rolled up to one row.
+    required = ["fecha_carga", "empresa_key", "contrato_key", "numero_contrato", "clasificacion", "estado_dias"]
+    grain = ["fecha_carga", "empresa_key", "numero_contrato"]
+    per_grain = fact.groupBy(*grain).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required]
+    )
+    totals = per_grain.agg(
+        F.max("_n").alias("_n"), *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in required]
+    ).collect()[0]
+    if (totals["_n"] or 0) > 1:
         problems.append("fact: repeated (fecha_carga, empresa_key, numero_contrato)")
+    problems += [f"fact: {c} is NULL in {totals[f'_null_{c}']} rows" for c in required if totals[f"_null_{c}"]]
     if Q.check_foreign_keys(fact, dims).limit(1).count():
         problems.append("fact: key without dimension member")
-    required = ["fecha_carga", "empresa_key", "contrato_key", "numero_contrato", "clasificacion", "estado_dias"]
-    nulls = fact.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).collect()[0]
-    problems += [f"fact: {c} is NULL in {nulls[c]} rows" for c in required if nulls[c]]
     if problems:
         raise StarCheckError("; ".join(problems))
 

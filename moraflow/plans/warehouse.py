@@ -132,18 +132,15 @@ class Warehouse:
             .parquet(self.staging_path)
         )
 
-    def replace_staging_slices(self, rows: DataFrame, slices: Iterable[tuple[str, dt.date]]) -> None:
-        """Replace the named slices with ``rows``.  The slices come from the
+    def replace_staging_slices(self, rows: DataFrame, empty: Iterable[tuple[str, dt.date]] = ()) -> None:
+        """Replace the slices present in ``rows`` and empty the named
+        (empresa, fecha_carga) slices.  The caller takes the slices from the
         deliveries, never from the rows, so a header-only delivery empties
-        its slice: slices without rows get an empty static overwrite of
-        their leaf folder."""
-        slices = list(slices)
+        its slice with an empty static overwrite of its leaf folder."""
         self.write_staging(rows)
-        present = {(r["empresa"], r["fecha_carga"]) for r in rows.select("empresa", "fecha_carga").distinct().collect()}
-        empty = self.spark.createDataFrame([], T.StructType([f for f in S.STAGING_SCHEMA.fields[2:]]))
-        for empresa, fecha in slices:
-            if (empresa, fecha) not in present:
-                empty.write.mode("overwrite").parquet(_slice_path(self.staging_path, fecha, "empresa", empresa))
+        no_rows = self.spark.createDataFrame([], T.StructType([f for f in S.STAGING_SCHEMA.fields[2:]]))
+        for empresa, fecha in empty:
+            no_rows.write.mode("overwrite").parquet(_slice_path(self.staging_path, fecha, "empresa", empresa))
 
     # -- star ------------------------------------------------------------
     def published_version(self) -> int | None:
