@@ -30,3 +30,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write below the shared work folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_work_dir(spark) + "/rdd")
+
+
+def materialize(df, label: str):
+    """Write ``df`` once below the shared work folder and return the
+    written copy: later plans read it instead of recomputing it, and a lost
+    executor re-reads it instead of replaying the lineage."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

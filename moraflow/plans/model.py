@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from moraflow.config import materialize
 from moraflow.operators import dimensions as D
 from moraflow.operators.slices import unusable_slices, usable_rows, with_feed_order
 from moraflow.operators.star import detail_view, fact_rows
@@ -20,14 +21,27 @@ class DerivedStar:
     feeds: DataFrame
     unusable: DataFrame = field(init=False)
     usable: DataFrame = field(init=False)
-    ordered: DataFrame = field(init=False)
 
     def __post_init__(self) -> None:
         self.unusable = unusable_slices(self.staging)
         self.usable = usable_rows(self.staging, self.unusable)
-        # Only dimension picking needs the feed position; the fact does not
-        # pay for that join.
-        self.ordered = with_feed_order(self.usable, self.feeds)
+        self._settled = False
+
+    def _settle(self) -> None:
+        """Before plans that use the usable rows several times (dimensions
+        beside the fact), write the small list of unusable slices once, so
+        every branch reads it instead of re-aggregating staging."""
+        if not self._settled:
+            self.unusable = materialize(self.unusable, "unusable-slices")
+            self.usable = usable_rows(self.staging, self.unusable)
+            self._settled = True
+
+    @property
+    def ordered(self) -> DataFrame:
+        """Usable rows with the load-order columns.  Only dimension picking
+        needs the feed position; the fact does not pay for that join."""
+        self._settle()
+        return with_feed_order(self.usable, self.feeds)
 
     @property
     def fact(self) -> DataFrame:
@@ -38,8 +52,10 @@ class DerivedStar:
         return D.members(spec, self.ordered)
 
     def all_members(self) -> dict[str, DataFrame]:
-        return {s.name: D.members(s, self.ordered) for s in D.ALL}
+        ordered = self.ordered
+        return {s.name: D.members(s, ordered) for s in D.ALL}
 
     @property
     def detail(self) -> DataFrame:
-        return detail_view(self.fact, self.all_members())
+        members = self.all_members()
+        return detail_view(self.fact, members)
