@@ -123,11 +123,13 @@ def load_slices(
     targets = (staged.select(*UNIT) if deliveries is None else with_delivery(deliveries).select(*UNIT)).distinct()
     bad = wh.materialize(unusable_slices(staged, UNIT), "unusable")
     good = targets.join(bad.select(*UNIT), UNIT, "left_anti")
-    # The usable rows feed six dimensions, the fact and the counts; they
-    # are written once, so each of those plans starts from a plain scan
-    # (pruned to its own columns) instead of repeating the filtering.
-    ordered = wh.materialize(with_feed_order(usable_rows(staged, bad, UNIT), feeds), "usable")
-    usable = ordered
+    # The usable rows feed six dimensions, the fact and the counts.  Each of
+    # those plans re-scans staging pruned to its own columns and filters it
+    # with the small written list of unusable deliveries (a broadcast
+    # anti-join); rewriting all usable rows once would cost a full copy of
+    # staging on every rebuild.
+    usable = usable_rows(staged, bad, UNIT)
+    ordered = with_feed_order(usable, feeds)
 
     existing = wh.read_dims()
     version = wh.next_version()
