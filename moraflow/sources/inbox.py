@@ -22,8 +22,9 @@ def read_inbox(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(path)
     )
+    # Local paths come back as file: URIs; feeds name plain folders.
     return df.select(
-        F.col("path"),
+        F.regexp_replace(F.col("path"), "^file:", "").alias("path"),
         F.col("modificationTime").alias("modification_time"),
         F.col("length"),
         F.col("content"),
