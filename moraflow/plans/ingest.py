@@ -26,6 +26,10 @@ def deliveries(inbox: DataFrame, feeds: DataFrame, today, csv_only: bool = True)
     )
     if csv_only:
         files = files.where(F.col("es_csv"))
+    # Parsing is CPU-bound per file.  A table of files can pack many of them
+    # into one split, so spread them over the cluster's cores first (an
+    # explicit count, which AQE keeps instead of coalescing it away).
+    files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
     parsed = with_header_names(parse_reports(files)).withColumn("ok", F.col("ok") & F.col("es_csv"))
     return parsed.withColumn("filas", (F.size("records") - 1).cast("long"))
 
