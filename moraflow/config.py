@@ -26,12 +26,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_work_dir(spark)}/moraflow/{label}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write below the shared work folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_work_dir(spark) + "/rdd")
-
-
 def materialize(df, label: str):
     """Write ``df`` once below the shared work folder and return the
     written copy: later plans read it instead of recomputing it, and a lost

@@ -120,15 +120,16 @@ def members(spec: DimensionSpec, rows: DataFrame) -> DataFrame:
     return MEMBER_BUILDERS[spec.name](rows)
 
 
-def member_columns(spec: DimensionSpec) -> list[str]:
-    return [spec.natural_key, *spec.updatable, *spec.frozen]
+# Stored column order of the contract dimension (key, natural key, then the
+# attributes in table order, which interleaves frozen and updatable ones).
+_CONTRACT_COLUMNS = ["contrato_key", "numero_contrato", "fecha_venta", "grupo", "estado_dispositivo", "contrato_refinanciado"]
 
 
 def dimension_columns(spec: DimensionSpec) -> list[str]:
-    cols = [spec.key_col, spec.natural_key, *spec.updatable, *spec.frozen]
+    """The stored columns of a dimension, key first."""
     if spec.name == "contrato":
-        return [spec.key_col, "numero_contrato", "fecha_venta", "grupo", "estado_dispositivo", "contrato_refinanciado"]
-    return cols
+        return list(_CONTRACT_COLUMNS)
+    return [spec.key_col, spec.natural_key, *spec.updatable, *spec.frozen]
 
 
 def merge(spec: DimensionSpec, existing: DataFrame | None, incoming: DataFrame, start: int | None = None) -> DataFrame:
