@@ -8,6 +8,7 @@ Checks run before anything is published.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,34 +57,45 @@ def merged_dimensions(ordered: DataFrame, existing: dict[str, DataFrame] | None)
 
 def verify_star(dims: dict[str, DataFrame], fact: DataFrame) -> None:
     """Unique natural and surrogate keys in every dimension, a unique fact
-    grain, no orphan keys and no NULL labels.  Raises StarCheckError."""
-    problems = []
-    keys = None
-    for spec in D.ALL:
-        part = dims[spec.name].select(
-            F.lit(spec.name).alias("d"), F.col(spec.natural_key).cast("string").alias("nk"), F.col(spec.key_col).alias("k")
+    grain, no orphan keys and no NULL labels.  Raises StarCheckError.
+
+    The three checks are independent jobs and are submitted together."""
+
+    def dimension_keys() -> list[str]:
+        keys = None
+        for spec in D.ALL:
+            part = dims[spec.name].select(
+                F.lit(spec.name).alias("d"),
+                F.col(spec.natural_key).cast("string").alias("nk"),
+                F.col(spec.key_col).alias("k"),
+            )
+            keys = part if keys is None else keys.unionByName(part)
+        rows = keys.groupBy("d").agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct("nk").alias("nk"), F.count_distinct("k").alias("k")
+        ).collect()
+        return [f"dim_{r['d']}: repeated natural or surrogate key" for r in rows if not r["n"] == r["nk"] == r["k"]]
+
+    def fact_grain_and_nulls() -> list[str]:
+        # Per-grain counts (combined map-side) rolled up to one row.
+        required = ["fecha_carga", "empresa_key", "contrato_key", "numero_contrato", "clasificacion", "estado_dias"]
+        grain = ["fecha_carga", "empresa_key", "numero_contrato"]
+        per_grain = fact.groupBy(*grain).agg(
+            F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required]
         )
-        keys = part if keys is None else keys.unionByName(part)
-    for r in keys.groupBy("d").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("nk").alias("nk"), F.count_distinct("k").alias("k")
-    ).collect():
-        if not r["n"] == r["nk"] == r["k"]:
-            problems.append(f"dim_{r['d']}: repeated natural or surrogate key")
-    # Grain uniqueness and required columns in one pass: per-grain counts
-    # (combined map-side) rolled up to one row.
-    required = ["fecha_carga", "empresa_key", "contrato_key", "numero_contrato", "clasificacion", "estado_dias"]
-    grain = ["fecha_carga", "empresa_key", "numero_contrato"]
-    per_grain = fact.groupBy(*grain).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required]
-    )
-    totals = per_grain.agg(
-        F.max("_n").alias("_n"), *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in required]
-    ).collect()[0]
-    if (totals["_n"] or 0) > 1:
-        problems.append("fact: repeated (fecha_carga, empresa_key, numero_contrato)")
-    problems += [f"fact: {c} is NULL in {totals[f'_null_{c}']} rows" for c in required if totals[f"_null_{c}"]]
-    if Q.check_foreign_keys(fact, dims).limit(1).count():
-        problems.append("fact: key without dimension member")
+        totals = per_grain.agg(
+            F.max("_n").alias("_n"), *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in required]
+        ).collect()[0]
+        out = []
+        if (totals["_n"] or 0) > 1:
+            out.append("fact: repeated (fecha_carga, empresa_key, numero_contrato)")
+        return out + [f"fact: {c} is NULL in {totals[f'_null_{c}']} rows" for c in required if totals[f"_null_{c}"]]
+
+    def foreign_keys() -> list[str]:
+        return ["fact: key without dimension member"] if Q.check_foreign_keys(fact, dims).limit(1).count() else []
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        results = [pool.submit(f) for f in (dimension_keys, fact_grain_and_nulls, foreign_keys)]
+        problems = [p for r in results for p in r.result()]
     if problems:
         raise StarCheckError("; ".join(problems))
 

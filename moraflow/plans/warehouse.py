@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -191,13 +192,17 @@ class Warehouse:
 
     def write_dims(self, version: int, dims: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write each dimension as a new version and return the written
-        tables, which cut the lineage for everything downstream."""
-        out = {}
-        for s in D.ALL:
-            path = self.dim_path(version, s.name)
-            dims[s.name].write.mode("errorifexists").parquet(path)
-            out[s.name] = self.spark.read.parquet(path)
-        return out
+        tables, which cut the lineage for everything downstream.
+
+        The six writes are independent jobs, submitted together so the
+        scheduler overlaps them instead of running six small jobs in turn."""
+
+        def write(name: str) -> None:
+            dims[name].write.mode("errorifexists").parquet(self.dim_path(version, name))
+
+        with ThreadPoolExecutor(max_workers=len(D.ALL)) as pool:
+            list(pool.map(write, [s.name for s in D.ALL]))
+        return {s.name: self.spark.read.parquet(self.dim_path(version, s.name)) for s in D.ALL}
 
     def replace_fact_slices(self, fact: DataFrame, empty: Iterable[tuple[int, dt.date]] = ()) -> None:
         """Replace the fact slices present in ``fact`` with its rows, and
