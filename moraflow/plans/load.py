@@ -154,17 +154,19 @@ def load_slices(
     # The new fact rows are written once as a work table; the checks and the
     # slice writes then read that copy.
     fact = wh.materialize(fact_with_keys(rows, dims), "fact")
-    verify_star(dims, fact)
-
-    # Fact rows per delivery (one row per delivery of the batch).
-    filas = wh.materialize(
-        targets.join(
-            usable.where(F.col("numero_contrato").isNotNull()).groupBy(*UNIT).agg(F.count(F.lit(1)).alias("filas")),
-            UNIT,
-            "left",
-        ).fillna(0, ["filas"]),
-        "filas",
-    )
+
+    # Fact rows per delivery (one row per delivery of the batch), written
+    # while the checks run: both only read.
+    per_delivery = targets.join(
+        usable.where(F.col("numero_contrato").isNotNull()).groupBy(*UNIT).agg(F.count(F.lit(1)).alias("filas")),
+        UNIT,
+        "left",
+    ).fillna(0, ["filas"])
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        counted = pool.submit(wh.materialize, per_delivery, "filas")
+        checked = pool.submit(verify_star, dims, fact)
+        filas = counted.result()
+        checked.result()
     empty = (
         winners.join(filas, UNIT).where(F.col("filas") == 0).join(dims["empresa"], "empresa")
         .select("empresa_key", "fecha_carga").collect()
