@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moraflow.config import materialize
@@ -48,9 +48,11 @@ PIECES = "marker long, content long, doc long, tag long, start int, n int, turns
 
 def _keyed(documents: DataFrame) -> DataFrame:
     """Documents with ``doc`` and ``tag``, which tell any two texts apart."""
-    return documents.withColumns(
-        {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), "tag": F.xxhash64(F.coalesce("text", F.lit("")))}
-    )
+    return documents.withColumns(_place_columns())
+
+
+def _place_columns() -> dict[str, Column]:
+    return {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), "tag": F.xxhash64(F.coalesce("text", F.lit("")))}
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -240,8 +242,12 @@ def _kept(text: bytes, ranges: list[dict] | None) -> tuple[bytes, int, int]:
 
 
 def _with_ranges(documents: DataFrame) -> DataFrame:
-    keyed = _keyed(documents)
-    return keyed.join(repeated_ranges(keyed), ["doc", "tag"], "left")
+    """The documents with a column ``_repeated`` of their repeated ranges; no
+    other column is added, whatever the documents' own are called."""
+    keyed = _keyed(documents.select("doc_id", "text"))
+    found = repeated_ranges(keyed).select(F.struct("doc", "tag").alias("_place"), F.col("ranges").alias("_repeated"))
+    place = F.struct(*(c.alias(n) for n, c in _place_columns().items()))
+    return documents.withColumn("_place", place).join(found, "_place", "left").drop("_place")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -253,12 +259,12 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         for batch in batches:
             texts = [
                 t if not r else _kept(t.encode(), r)[0].decode(errors="ignore")
-                for t, r in zip(batch["text"].to_pylist(), batch["ranges"].to_pylist())
+                for t, r in zip(batch["text"].to_pylist(), batch["_repeated"].to_pylist())
             ]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in columns], names=columns)
 
     rows = _with_ranges(documents.withColumn("text", F.col("text").cast("string")))
-    return rows.select(*columns, "ranges").mapInArrow(run, documents.schema)
+    return rows.select(*columns, "_repeated").mapInArrow(run, documents.schema)
 
 
 def removal_digests(documents: DataFrame) -> DataFrame:
@@ -267,7 +273,7 @@ def removal_digests(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, ranges in zip(batch["text"].to_pylist(), batch["ranges"].to_pylist()):
+            for text, ranges in zip(batch["text"].to_pylist(), batch["_repeated"].to_pylist()):
                 data = (text or "").encode()
                 left, removed, runs = _kept(data, ranges)
                 rows.append((len(data), removed, runs, hashlib.sha256(left).hexdigest()))
@@ -277,7 +283,7 @@ def removal_digests(documents: DataFrame) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
             )
 
-    return _with_ranges(documents.select("doc_id", "text")).select(F.col("doc_id").cast("long").alias("doc_id"), "text", "ranges").mapInArrow(
+    return _with_ranges(documents.select("doc_id", "text")).select(F.col("doc_id").cast("long").alias("doc_id"), "text", "_repeated").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
 
