@@ -51,7 +51,7 @@ ALLOWED_URLS = (
 BUCKET_BITS = 16
 GRAMS = (3, 4, 5)
 #: A URL is blocked from this chance upwards.
-MIN_CHANCE = 0.5
+MIN_CHANCE = 0.35
 _U = np.uint64
 
 
