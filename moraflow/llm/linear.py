@@ -1,12 +1,12 @@
 """Logistic regression over hashed features, fitted by Spark ML.
 
-Feature rows are sparse (index, value) arrays, so the fit runs on all
+Features are made from the texts where these lie, so the fit runs on all
 executors and the driver only ever holds a few numbers per hash bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moraflow.config import materialize
+from moraflow.llm import texts as X
 
 #: Buckets whose log ratio between the labels is nearer to zero tell nothing.
 MIN_RATIO = 0.5
@@ -38,16 +39,21 @@ class LinearModel:
         return 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
 
 
-def _log_ratios(rows: DataFrame, n_features: int, min_rows: int) -> np.ndarray:
+Sparse = tuple[np.ndarray, np.ndarray, np.ndarray]
+"""Features of some texts: where each text's begin, buckets, and values."""
+
+
+def _log_ratios(rows: DataFrame, features: Callable[[X.Block], Sparse], n_features: int, min_rows: int) -> np.ndarray:
     """How much more often each bucket occurs under label 1 than under 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, n_features), np.int64)
         for batch in batches:
-            indices = batch["indices"]
-            label = np.repeat(batch["label"].to_numpy(), np.diff(indices.offsets.to_numpy()))
-            for k in (0, 1):
-                seen[k] += np.bincount(indices.flatten().to_numpy()[label == k], minlength=n_features)
+            for block in X.blocks(batch["text"]):
+                offsets, buckets, _ = features(block)
+                label = np.repeat(batch["label"].slice(block.first_row, len(block)).to_numpy(), np.diff(offsets))
+                for k in (0, 1):
+                    seen[k] += np.bincount(buckets[label == k], minlength=n_features)
         bucket = np.flatnonzero(seen.any(axis=0)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (bucket, seen[0][bucket], seen[1][bucket])], names=["bucket", "zeros", "ones"])
 
@@ -62,9 +68,10 @@ def _log_ratios(rows: DataFrame, n_features: int, min_rows: int) -> np.ndarray:
     return ratios
 
 
-def fit(rows: DataFrame, n_features: int, reg: float, min_rows: int = 1, max_iter: int = 40) -> LinearModel:
-    """Fit on columns ``indices`` array<int>, ``vals`` array<double>, ``label``
-    0/1 and ``fold`` int.
+def fit(
+    rows: DataFrame, features: Callable[[X.Block], Sparse], n_features: int, reg: float, min_rows: int = 1, max_iter: int = 40
+) -> LinearModel:
+    """Fit on columns ``text``, ``label`` 0/1 and ``fold`` int.
 
     Values are scaled by their bucket's log ratio between the labels, which lets
     few labelled rows single out the telling n-grams; buckets in under
@@ -72,25 +79,23 @@ def fit(rows: DataFrame, n_features: int, reg: float, min_rows: int = 1, max_ite
     kept apart and calibrates them: a one-feature regression maps margins to
     honest probabilities.  Without both labels the model answers the share of
     ones."""
-    rows = materialize(rows, "labelled-features")
-    ratios = _log_ratios(rows.where("fold > 0"), n_features, min_rows)
-
+    rows = materialize(rows.select("text", "label", "fold"), "labelled-texts")
+    ratios = _log_ratios(rows.where("fold > 0"), features, n_features, min_rows)
     used = np.flatnonzero(ratios)
     place = np.cumsum(ratios != 0).astype(np.int32) - 1
 
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            offsets = batch["indices"].offsets.to_numpy()
-            buckets = batch["indices"].values.to_numpy()
-            use = ratios[buckets] != 0
-            kept = np.concatenate([[0], np.cumsum(use)])[offsets].astype(np.int32)
-            kept -= kept[0]
-            use[: offsets[0]] = use[offsets[-1] :] = False
-            values = batch["vals"].values.to_numpy()[use] * ratios[buckets[use]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(kept, pa.array(place[buckets[use]])), pa.ListArray.from_arrays(kept, pa.array(values)), batch["label"], batch["fold"]],
-                names=batch.schema.names,
-            )
+            for block in X.blocks(batch["text"]):
+                offsets, buckets, values = features(block)
+                use = ratios[buckets] != 0
+                kept = np.concatenate([[0], np.cumsum(use)])[offsets].astype(np.int32)
+                values = values[use] * ratios[buckets[use]]
+                part = batch.slice(block.first_row, len(block))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(kept, pa.array(place[buckets[use]])), pa.ListArray.from_arrays(kept, pa.array(values)), part["label"], part["fold"]],
+                    names=["indices", "vals", "label", "fold"],
+                )
 
     labels = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     folds = {(r["label"], r["apart"]) for r in rows.select("label", (F.col("fold") == 0).alias("apart")).distinct().collect()}
@@ -98,7 +103,7 @@ def fit(rows: DataFrame, n_features: int, reg: float, min_rows: int = 1, max_ite
         share = (labels.get(1, 0) + 1) / (sum(labels.values()) + 2)
         return LinearModel(np.zeros(n_features, np.float32), float(np.log(share / (1 - share))))
     vector = F.udf(lambda i, v: SparseVector(len(used), i, v), VectorUDT())
-    vectors = rows.mapInArrow(scaled, rows.schema)
+    vectors = rows.mapInArrow(scaled, "indices array<int>, vals array<double>, label int, fold int")
     vectors = vectors.select(F.col("label").cast("double").alias("label"), "fold", vector("indices", "vals").alias("features")).persist()
     fitted = LogisticRegression(regParam=reg, maxIter=max_iter, standardization=False).fit(vectors.where("fold > 0"))
     weights, bias = fitted.coefficients.toArray(), float(fitted.intercept)

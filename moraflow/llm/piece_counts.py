@@ -31,7 +31,7 @@ from moraflow.llm.byte_pairs import byte_symbols, read_vocabulary
 from moraflow.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
-WORDS_KEPT = 1 << 19
+WORDS_KEPT = 1 << 18
 
 
 class PieceCounter:

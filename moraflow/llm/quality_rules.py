@@ -33,7 +33,7 @@ MAX_LABELLED = 12_000
 #: A text is kept from this calibrated chance of being good upwards.
 MIN_CHANCE = 0.5
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
-REG = 1e-5
+REG = 3e-5
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -106,28 +106,15 @@ def features(block: X.Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
     yield (grams >> shift).astype(np.int32), text[at], GRAM_SCALE / np.maximum(block.ends - block.starts, 1)
 
 
-def _sparse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in X.blocks(batch["text"]):
-            n = len(block)
-            keys, vals = [], []
-            for bucket, text, value in features(block):
-                keys.append((text.astype(np.int64) << FEATURE_BITS) | bucket)
-                vals.append(value[text])
-            keys, vals = np.concatenate(keys), np.concatenate(vals)
-            found, where = np.unique(keys, return_inverse=True)
-            total = np.bincount(where, weights=vals, minlength=len(found))
-            offsets = np.searchsorted(found, np.arange(n + 1, dtype=np.int64) << FEATURE_BITS).astype(np.int32)
-            rows = slice(block.first_row, block.first_row + n)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.ListArray.from_arrays(offsets, (found & ((1 << FEATURE_BITS) - 1)).astype(np.int32)),
-                    pa.ListArray.from_arrays(offsets, total),
-                    batch["label"][rows],
-                    batch["fold"][rows],
-                ],
-                names=["indices", "vals", "label", "fold"],
-            )
+def _sparse(block: X.Block) -> linear.Sparse:
+    """All features of a block's texts, added up by text and bucket."""
+    keys, vals = [], []
+    for bucket, text, value in features(block):
+        keys.append((text.astype(np.int64) << FEATURE_BITS) | bucket)
+        vals.append(value[text])
+    found, where = np.unique(np.concatenate(keys), return_inverse=True)
+    offsets = np.searchsorted(found, np.arange(len(block) + 1, dtype=np.int64) << FEATURE_BITS)
+    return offsets, found & ((1 << FEATURE_BITS) - 1), np.bincount(where, weights=np.concatenate(vals), minlength=len(found))
 
 
 def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> linear.LinearModel:
@@ -143,9 +130,8 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
         documents.where("text is not null").select("doc_id", "text")
         .join(known.where(share), "doc_id")
         .select("text", "label", F.pmod(F.shiftright(order, 20), F.lit(5)).cast("int").alias("fold"))
-        .mapInArrow(_sparse_rows, "indices array<int>, vals array<double>, label int, fold int")
     )
-    return linear.fit(rows, 1 << FEATURE_BITS, REG, min_rows=5)
+    return linear.fit(rows, _sparse, 1 << FEATURE_BITS, REG, min_rows=5)
 
 
 def judge(documents: DataFrame, model: linear.LinearModel, min_chance: float = MIN_CHANCE, keep_columns: bool = False) -> DataFrame:

@@ -42,6 +42,8 @@ _PLACE = np.uint64((1 << 26) - 1)
 MOST_WINDOWS = 512
 #: Suffix arrays are built over about so many bytes at a time.
 SHARD_BYTES = 1 << 20
+#: Equal pieces are looked for in about so many bytes of text before the shuffle.
+TOGETHER_BYTES = 8 << 20
 _U = np.uint64
 PIECES = "marker long, content long, doc long, tag long, start int, n int, turns boolean, later boolean"
 
@@ -101,33 +103,39 @@ def pieces(block: X.Block) -> tuple[np.ndarray, ...]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces of all texts.  Among equal pieces of one batch all but the
-    first are known to be repeats: they carry a marker of their own, so that
+    """The pieces of all texts.  Among equal pieces of neighbouring texts all but
+    the first are known to be repeats: they carry a marker of their own, so that
     copies of a common passage do not meet in one task."""
     for batch in batches:
         doc, tag = batch["doc"].to_numpy(), batch["tag"].to_numpy()
-        found = []
+        found, size = [], 0
         for block in X.blocks(batch["text"]):
             marker, content, text, start, n, turns = pieces(block)
             found.append((marker, content, text + block.first_row, start, n, turns))
-        if not found:
-            continue
-        marker, content, row, start, n, turns = map(np.concatenate, zip(*found))
-        order = np.lexsort((start, tag[row], doc[row], content))
-        same = np.zeros(len(order), bool)
-        ranked, place = content[order], row[order]
-        same[1:] = (ranked[1:] == ranked[:-1]) & (marker[order][1:] == marker[order][:-1])
-        # The same place twice is a repeated row and no repeat.
-        twin = same.copy()
-        twin[1:] &= (doc[place][1:] == doc[place][:-1]) & (tag[place][1:] == tag[place][:-1]) & (start[order][1:] == start[order][:-1])
-        order, same = order[~twin], same[~twin]
-        later = np.zeros(len(marker), bool)
-        later[order[same]] = True
-        kept = np.sort(order)
-        marker = np.where(later, X.mix(doc[row].view(_U) * _U(31) + start.astype(_U)), marker)
-        columns = (marker.view(np.int64), content.view(np.int64), doc[row], tag[row], start.astype(np.int32), n.astype(np.int32), turns, later)
-        for k in range(0, len(kept), 1 << 16):
-            yield pa.RecordBatch.from_arrays([pa.array(c[kept[k : k + (1 << 16)]]) for c in columns], names=[c.split()[0] for c in PIECES.split(", ")])
+            size += len(block.data)
+            if size >= TOGETHER_BYTES:
+                yield _marked(doc, tag, found)
+                found, size = [], 0
+        if found:
+            yield _marked(doc, tag, found)
+
+
+def _marked(doc: np.ndarray, tag: np.ndarray, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    marker, content, row, start, n, turns = map(np.concatenate, zip(*found))
+    order = np.lexsort((start, tag[row], doc[row], content))
+    same = np.zeros(len(order), bool)
+    ranked, place = content[order], row[order]
+    same[1:] = (ranked[1:] == ranked[:-1]) & (marker[order][1:] == marker[order][:-1])
+    # The same place twice is a repeated row and no repeat.
+    twin = same.copy()
+    twin[1:] &= (doc[place][1:] == doc[place][:-1]) & (tag[place][1:] == tag[place][:-1]) & (start[order][1:] == start[order][:-1])
+    order, same = order[~twin], same[~twin]
+    later = np.zeros(len(marker), bool)
+    later[order[same]] = True
+    kept = np.sort(order)
+    marker = np.where(later, X.mix(doc[row].view(_U) * _U(31) + start.astype(_U)), marker)
+    columns = (marker.view(np.int64), content.view(np.int64), doc[row], tag[row], start.astype(np.int32), n.astype(np.int32), turns, later)
+    return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in columns], names=[c.split()[0] for c in PIECES.split(", ")])
 
 
 def _search(rows: list[tuple[np.ndarray, ...]], texts: list[bytes]) -> pa.RecordBatch | None:

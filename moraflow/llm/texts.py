@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
@@ -62,7 +62,8 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a string column into blocks; NULL counts as the empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_string())
+    column = column.fill_null("") if column.null_count else column
     if not len(column):
         return
     _, offsets, data = column.buffers()

@@ -83,16 +83,19 @@ def features(block: X.Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield (X.hash_ranges(sums, at, at + size) >> _U(64 - BUCKET_BITS)).astype(np.int32), text[at]
 
 
+def _sparse(block: X.Block) -> linear.Sparse:
+    """The different n-grams of each text, of equal value and unit length."""
+    keys = np.unique(np.concatenate([(text.astype(np.int64) << BUCKET_BITS) | bucket for bucket, text in features(block)]))
+    offsets = np.searchsorted(keys, np.arange(len(block) + 1, dtype=np.int64) << BUCKET_BITS)
+    counts = np.diff(offsets)
+    return offsets, keys & ((1 << BUCKET_BITS) - 1), np.repeat(np.maximum(counts, 1) ** -0.5, counts)
+
+
 def train(spark: SparkSession, blocked: Sequence[str] = BLOCKED_URLS, allowed: Sequence[str] = ALLOWED_URLS) -> linear.LinearModel:
-    """Fit the classifier on labelled hosts with paths; 1 stands for blocked."""
-    labelled = [(u, 1) for u in blocked] + [(u, 0) for u in allowed]
-    rows = []
-    for url, label in labelled:
-        block = next(X.blocks(pa.array([url])))
-        buckets = np.unique(np.concatenate([b for b, _ in features(block)]))
-        # The table is too small to spare rows for calibration, so all train.
-        rows.append((buckets.tolist(), [len(buckets) ** -0.5] * len(buckets), label, 1))
-    return linear.fit(spark.createDataFrame(rows, "indices array<int>, vals array<double>, label int, fold int"), 1 << BUCKET_BITS, reg=1e-3)
+    """Fit the classifier on labelled hosts with paths; 1 stands for blocked.  The
+    table is too small to spare rows for calibration, so all of them train."""
+    rows = [(url, 1, 1) for url in blocked] + [(url, 0, 1) for url in allowed]
+    return linear.fit(spark.createDataFrame(rows, "text string, label int, fold int"), _sparse, 1 << BUCKET_BITS, reg=1e-3)
 
 
 def judge(pages: DataFrame, model: linear.LinearModel, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -103,11 +106,9 @@ def judge(pages: DataFrame, model: linear.LinearModel, rules: Sequence[tuple[str
         for batch in batches:
             for block in X.blocks(batch["site"]):
                 n = len(block)
-                keys = np.concatenate([(text.astype(np.int64) << BUCKET_BITS) | bucket for bucket, text in features(block)])
-                keys = np.unique(keys)
-                text = keys >> BUCKET_BITS
-                sums = np.bincount(text, weights=model.weights[keys & ((1 << BUCKET_BITS) - 1)], minlength=n)
-                sums /= np.sqrt(np.maximum(np.bincount(text, minlength=n), 1))
+                offsets, buckets, values = _sparse(block)
+                text = np.repeat(np.arange(n), np.diff(offsets))
+                sums = np.bincount(text, weights=model.weights[buckets] * values, minlength=n)
                 chance = np.where(block.ends > block.starts, model.chance(sums), 0.0)
                 part = batch.slice(block.first_row, n)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(chance)], names=[*part.schema.names[:-1], "block_chance"])
