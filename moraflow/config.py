@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -34,3 +35,14 @@ def materialize(df, label: str):
     path = fresh_dir(spark, label)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def parquet_or_empty(spark: SparkSession, schema, path: str) -> DataFrame:
+    """The table at ``path``, or no rows if nothing was written there yet.  Any
+    other error is raised: a table that cannot be read is not an empty one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

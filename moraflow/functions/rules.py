@@ -43,8 +43,9 @@ def lenient_number(text: Column) -> Column:
     rules above treat it as 0 (class) or no data (days).
     """
     cleaned = F.regexp_replace(F.regexp_replace(F.trim(text), r"\.", ""), ",", ".")
-    value = cleaned.try_cast("double")
-    return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
+    # Spark's cast also takes Java spellings such as 9d, which are no numbers here.
+    number = r"(?i)^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?$|^[+-]?inf(inity)?$"
+    return F.when(cleaned.rlike(number), cleaned.try_cast("double"))
 
 
 def classify_arrears_lenient(receivable_text: Column, overdue_text: Column) -> Column:

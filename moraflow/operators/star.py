@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,17 +33,21 @@ def fact_rows(usable: DataFrame) -> DataFrame:
     return labelled(rows).select(*S.FACT_ROW_COLUMNS)
 
 
+#: Flags fact rows whose natural key has no member in its dimension.
+ORPHAN = "_orphan"
+
+
 def fact_with_keys(rows: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Swap natural keys for surrogate keys: inner joins to company and
-    contract, left joins to customer, device, officers and distributor.
+    """Swap natural keys for surrogate keys.  A row with a natural key that
+    its dimension lacks stays, with a NULL key and ``_orphan`` set.
 
     No side is forced to broadcast: the customer, device and contract
     dimensions grow with the portfolio, and AQE converts a join to a
     broadcast only after measuring the side, with skew splitting for hot
     keys (NULL customers, one dominant distributor) otherwise."""
     f = rows
-    f = f.join(dims["empresa"].select("empresa", "empresa_key"), "empresa", "inner")
-    f = f.join(dims["contrato"].select("numero_contrato", "contrato_key"), "numero_contrato", "inner")
+    f = f.join(dims["empresa"].select("empresa", "empresa_key"), "empresa", "left")
+    f = f.join(dims["contrato"].select("numero_contrato", "contrato_key"), "numero_contrato", "left")
     f = f.join(dims["cliente"].select("cedula", "cliente_key"), "cedula", "left")
     f = f.join(dims["dispositivo"].select("imei", "dispositivo_key"), "imei", "left")
     f = f.join(
@@ -50,7 +56,16 @@ def fact_with_keys(rows: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
         "left",
     )
     f = f.join(dims["distribuidor"].select("distribuidor", "distribuidor_key"), "distribuidor", "left")
-    return f.select(*S.FACT_COLUMNS)
+    pairs = {
+        "empresa": "empresa_key",
+        "numero_contrato": "contrato_key",
+        "cedula": "cliente_key",
+        "imei": "dispositivo_key",
+        "oficial_credito_hash": "oficial_credito_key",
+        "distribuidor": "distribuidor_key",
+    }
+    orphan = reduce(or_, [F.col(natural).isNotNull() & F.col(key).isNull() for natural, key in pairs.items()])
+    return f.select(*S.FACT_COLUMNS, orphan.alias(ORPHAN))
 
 
 def detail_view(rows: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:

@@ -51,7 +51,7 @@ def missing_deliveries(feeds: DataFrame, ledger: DataFrame, desde=None, hasta=No
     row expands to its own run of days with a generator, so no cross join
     is planned; the ledger is anti-joined on (lender, day)."""
     lo, hi = _date_range(ledger.where(F.col("fecha_carga").isNotNull()), "fecha_carga", desde, hasta)
-    if lo is None or hi is None:
+    if lo is None or hi is None or lo > hi:
         return feeds.select("empresa", F.lit(None).cast("date").alias("fecha_carga")).limit(0)
     expected = feeds.select(
         "empresa", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("fecha_carga")

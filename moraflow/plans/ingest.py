@@ -17,15 +17,22 @@ from moraflow.sources.csv_text import csv_records, parse_reports
 from moraflow.sources.inbox import manifest, with_snapshot_date
 
 
-def deliveries(inbox: DataFrame, feeds: DataFrame, today, csv_only: bool = True) -> DataFrame:
+def deliveries(
+    inbox: DataFrame, feeds: DataFrame, today, csv_only: bool = True, ledger: DataFrame | None = None
+) -> DataFrame:
     """One row per manifest file with its identity, snapshot date, parse
     result and header names (no records exploded yet).  With ``csv_only``
-    False, files not named .csv stay in the result with ``ok`` false."""
+    False, files not named .csv stay in the result with ``ok`` false.  Files
+    that ``ledger`` holds are flagged in ``_seen`` and not parsed."""
     files = with_snapshot_date(manifest(inbox, feeds), today).withColumns(
         {"hash_archivo": F.sha2(F.col("content"), 256), "es_csv": F.col("nombre_archivo").endswith(".csv")}
     )
     if csv_only:
         files = files.where(F.col("es_csv"))
+    if ledger is not None:
+        key = ["empresa", "nombre_archivo", "hash_archivo"]
+        files = files.join(ledger.select(*key).distinct().withColumn("_seen", F.lit(True)), key, "left")
+        files = files.withColumn("content", F.when(F.col("_seen").isNull(), F.col("content")))
     # Parsing is CPU-bound per file.  A table of files can pack many of them
     # into one split, so spread them over the cluster's cores first (an
     # explicit count, which AQE keeps instead of coalescing it away).

@@ -400,10 +400,11 @@ def fact_slice_overwrite(
 
 
 def monthly_partition_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write staging partitioned by month, date and lender, and list the
-    non-empty partitions with their row counts."""
+    """Write staging, and the fact built from it, partitioned by month, date
+    and lender, and list staging's non-empty partitions with their row counts."""
     wh = Warehouse(spark, fresh_dir(spark, "layout"))
     wh.write_staging(T.staged_reports(spark, tables_dir))
+    load_slices(wh, wh.read_staging(), T.feed_settings(spark, tables_dir))
     parts = (
         spark.read.schema("mes string, fecha_carga date, empresa string, numero_contrato string")
         .option("basePath", wh.staging_path)
@@ -528,10 +529,10 @@ def late_deliveries(spark: SparkSession, tables_dir: str, horas: float = 36) ->
 # -- load pipelines -----------------------------------------------------------
 
 
-def _pipeline(spark: SparkSession, tables_dir: str, star: bool = False) -> Warehouse:
+def _pipeline(spark: SparkSession, tables_dir: str, star: bool = True) -> Warehouse:
     """A fresh warehouse adopting the given staging history, ledger and run
-    log.  The given tables hold no star, so by default the loads build it;
-    ``star`` first rebuilds it from the staging history."""
+    log.  The given tables hold no star; ``star`` first builds it from the
+    staging history, so that new deliveries are merged into it."""
     return P.new_warehouse(
         spark,
         fresh_dir(spark, "warehouse"),

@@ -25,8 +25,7 @@ from moraflow.operators.slices import (
     with_delivery,
     with_feed_order,
 )
-from moraflow.operators.star import fact_rows, fact_with_keys
-from moraflow.plans import quality as Q
+from moraflow.operators.star import ORPHAN, fact_rows, fact_with_keys
 from moraflow.plans.warehouse import Warehouse
 
 
@@ -34,9 +33,12 @@ class StarCheckError(RuntimeError):
     """The star would break an integrity rule; nothing was published."""
 
 
-def merged_dimensions(ordered: DataFrame, existing: dict[str, DataFrame] | None) -> dict[str, DataFrame]:
+def merged_dimensions(
+    ordered: DataFrame, existing: dict[str, DataFrame] | None, lenders: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Merge the members picked from ``ordered`` (usable staged rows with
-    the load-order columns) into the existing dimensions (lazy plans)."""
+    the load-order columns) into the existing dimensions (lazy plans).
+    ``lenders`` adds companies whose deliveries may have no rows."""
     starts = {spec.name: 0 for spec in D.ALL}
     if existing is not None:
         # The six current maxima in one small job.
@@ -50,6 +52,8 @@ def merged_dimensions(ordered: DataFrame, existing: dict[str, DataFrame] | None)
     out = {}
     for spec in D.ALL:
         incoming = D.members(spec, ordered)
+        if spec is D.COMPANY and lenders is not None:
+            incoming = incoming.unionByName(lenders.select("empresa")).distinct()
         prior = None if existing is None else existing[spec.name]
         out[spec.name] = D.merge(spec, prior, incoming, start=starts[spec.name])
     return out
@@ -91,7 +95,7 @@ def verify_star(dims: dict[str, DataFrame], fact: DataFrame) -> None:
         return out + [f"fact: {c} is NULL in {totals[f'_null_{c}']} rows" for c in required if totals[f"_null_{c}"]]
 
     def foreign_keys() -> list[str]:
-        return ["fact: key without dimension member"] if Q.check_foreign_keys(fact, dims).limit(1).count() else []
+        return ["fact: key without dimension member"] if fact.where(ORPHAN).limit(1).count() else []
 
     with ThreadPoolExecutor(max_workers=3) as pool:
         results = [pool.submit(f) for f in (dimension_keys, fact_grain_and_nulls, foreign_keys)]
@@ -127,9 +131,11 @@ def load_slices(
     An unusable delivery (repeated contract number, unreadable sale date)
     changes nothing.  Every usable delivery feeds the dimensions; each
     slice's fact rows come from its last usable delivery.  The new
-    dimension version is written first, then the fact slices, then the
-    version is published; a crash before publishing is repaired by rerunning
-    the same load, which assigns the same keys."""
+    dimension version is written, checked with the new fact rows and
+    published before any fact slice is replaced: members and keys never
+    change, so the old fact is right against it too, and readers never see new
+    facts with old dimensions.  A rerun of the same load repairs a crash at any
+    point, with the same keys."""
     spark = wh.spark
     staged = with_delivery(staged.select(*S.STAGING_COLUMNS, *([DELIVERY] if DELIVERY in staged.columns else [])))
     targets = (staged.select(*UNIT) if deliveries is None else with_delivery(deliveries).select(*UNIT)).distinct()
@@ -145,7 +151,7 @@ def load_slices(
 
     existing = wh.read_dims()
     version = wh.next_version()
-    dims = wh.write_dims(version, merged_dimensions(ordered, existing))
+    folder, dims = wh.write_dims(version, merged_dimensions(ordered, existing, good))
 
     # Each slice keeps the rows of its last usable delivery.  The winners
     # list has one row per slice of the batch.
@@ -171,8 +177,8 @@ def load_slices(
         winners.join(filas, UNIT).where(F.col("filas") == 0).join(dims["empresa"], "empresa")
         .select("empresa_key", "fecha_carga").collect()
     )
+    wh.publish(version, folder)
     wh.replace_fact_slices(fact, [(r["empresa_key"], r["fecha_carga"]) for r in empty])
-    wh.publish(version)
 
     status = (
         targets.join(bad, UNIT, "left")

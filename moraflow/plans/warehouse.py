@@ -3,7 +3,7 @@
 ::
 
     <root>/staging/mes=YYYYMM/fecha_carga=YYYY-MM-DD/empresa=XXX/   typed staging
-    <root>/core/v=<n>/dim_<name>/                                  one version of each dimension
+    <root>/core/v=<n>-<attempt>/dim_<name>/                        one version of each dimension
     <root>/core/fact/mes=.../fecha_carga=.../empresa_key=.../       snapshot fact
     <root>/core/published/                                         append-only list of published versions
     <root>/meta/job_runs/ , <root>/meta/archivo_procesado/          run log and ledger (append-only)
@@ -14,7 +14,8 @@ and replacing a slice rewrites only that folder.  Dimensions are written as
 a new version beside the one being read and published last.  Members are
 never removed and keys never move, so fact slices written against a new
 version stay valid for every later one, and a rerun after a crash assigns
-the same keys again.  Partitioned tables are always read with an explicit
+the same keys again.  Each attempt at a version has a folder of its own, named
+when the version is published, so what a failed attempt left is never in the way.  Partitioned tables are always read with an explicit
 schema: partition inference would turn a lender code such as ``001`` into
 an integer.
 """
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moraflow import schemas as S
+from moraflow.config import parquet_or_empty
 from moraflow.operators import dimensions as D
 
 MONTH = "mes"
@@ -78,8 +80,19 @@ def _spread(df: DataFrame, lender: str) -> DataFrame:
     return df.hint("rebalance", MONTH, "fecha_carga", lender)
 
 
+# Characters that Spark writes as %XX in partition folders.
+_ESCAPED = set("\"#%'*/:=?\\\x7f{[]^") | {chr(c) for c in range(1, 32)}
+
+
+def partition_value(value) -> str:
+    """A partition value as Spark spells it in folder names."""
+    if value is None or value == "":
+        return "__HIVE_DEFAULT_PARTITION__"
+    return "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in str(value))
+
+
 def _slice_path(root: str, fecha: dt.date, part_name: str, part_value) -> str:
-    return f"{root}/{MONTH}={fecha:%Y%m}/fecha_carga={fecha.isoformat()}/{part_name}={part_value}"
+    return f"{root}/{MONTH}={fecha:%Y%m}/fecha_carga={fecha.isoformat()}/{part_name}={partition_value(part_value)}"
 
 
 class Warehouse:
@@ -91,6 +104,7 @@ class Warehouse:
         # Published version as last seen or written by this process (the
         # warehouse assumes one writer).
         self._version: int | None = None
+        self._folder: str | None = None
         self._version_read = False
 
     # -- paths -----------------------------------------------------------
@@ -98,9 +112,6 @@ class Warehouse:
     def staging_path(self) -> str:
         return f"{self.root}/staging"
 
-    def core_path(self, version: int) -> str:
-        return f"{self.root}/core/v={version}"
-
     @property
     def published_path(self) -> str:
         return f"{self.root}/core/published"
@@ -146,11 +157,9 @@ class Warehouse:
     # -- star ------------------------------------------------------------
     def published_version(self) -> int | None:
         if not self._version_read:
-            try:
-                df = self.spark.read.schema("version long, published_at timestamp").parquet(self.published_path)
-                self._version = df.agg(F.max("version").alias("v")).collect()[0]["v"]
-            except Exception:
-                self._version = None
+            df = parquet_or_empty(self.spark, "version long, folder string, published_at timestamp", self.published_path)
+            last = df.agg(F.max_by(F.struct("version", "folder"), F.struct("version", "published_at")).alias("v")).first()["v"]
+            self._version, self._folder = last or (None, None)
             self._version_read = True
         return self._version
 
@@ -158,28 +167,23 @@ class Warehouse:
         v = self.published_version()
         return 1 if v is None else v + 1
 
-    def dim_path(self, version: int, name: str) -> str:
-        return f"{self.core_path(version)}/dim_{name}"
+    def dim_path(self, folder: str, name: str) -> str:
+        return f"{self.root}/core/{folder}/dim_{name}"
 
     @property
     def fact_path(self) -> str:
         return f"{self.root}/core/fact"
 
-    def read_dims(self, version: int | None = None) -> dict[str, DataFrame] | None:
-        v = self.published_version() if version is None else version
-        if v is None:
+    def read_dims(self) -> dict[str, DataFrame] | None:
+        """The published dimensions, or None before the first load."""
+        if self.published_version() is None:
             return None
-        return {s.name: self.spark.read.parquet(self.dim_path(v, s.name)) for s in D.ALL}
+        return {s.name: self.spark.read.parquet(self.dim_path(self._folder, s.name)) for s in D.ALL}
 
     def read_fact(self) -> DataFrame | None:
         if self.published_version() is None:
             return None
-        df = (
-            self.spark.read.schema(_fact_read_schema())
-            .option("basePath", self.fact_path)
-            .parquet(self.fact_path)
-        )
-        return df.select(*S.FACT_COLUMNS)
+        return parquet_or_empty(self.spark, _fact_read_schema(), self.fact_path).select(*S.FACT_COLUMNS)
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once as a work table below the warehouse root and
@@ -190,19 +194,22 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def write_dims(self, version: int, dims: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write each dimension as a new version and return the written
-        tables, which cut the lineage for everything downstream.
+    def write_dims(self, version: int, dims: Mapping[str, DataFrame]) -> tuple[str, dict[str, DataFrame]]:
+        """Write each dimension as a new version, in a folder of this attempt's
+        own.  Returns the folder and the written tables, which cut the lineage
+        for everything downstream.
 
         The six writes are independent jobs, submitted together so the
         scheduler overlaps them instead of running six small jobs in turn."""
 
+        folder = f"v={version}-{uuid.uuid4().hex[:12]}"
+
         def write(name: str) -> None:
-            dims[name].write.mode("errorifexists").parquet(self.dim_path(version, name))
+            dims[name].write.mode("errorifexists").parquet(self.dim_path(folder, name))
 
         with ThreadPoolExecutor(max_workers=len(D.ALL)) as pool:
             list(pool.map(write, [s.name for s in D.ALL]))
-        return {s.name: self.spark.read.parquet(self.dim_path(version, s.name)) for s in D.ALL}
+        return folder, {s.name: self.spark.read.parquet(self.dim_path(folder, s.name)) for s in D.ALL}
 
     def replace_fact_slices(self, fact: DataFrame, empty: Iterable[tuple[int, dt.date]] = ()) -> None:
         """Replace the fact slices present in ``fact`` with its rows, and
@@ -219,9 +226,9 @@ class Warehouse:
         for key, fecha in empty:
             no_rows.write.mode("overwrite").parquet(_slice_path(self.fact_path, fecha, "empresa_key", key))
 
-    def publish(self, version: int) -> None:
+    def publish(self, version: int, folder: str) -> None:
         """Make ``version`` the star readers see: one appended row."""
         self.spark.createDataFrame(
-            [(version,)], "version long"
+            [(version, folder)], "version long, folder string"
         ).withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(self.published_path)
-        self._version, self._version_read = version, True
+        self._version, self._folder, self._version_read = version, folder, True

@@ -12,8 +12,12 @@ spreads files over tasks.
 
 from __future__ import annotations
 
+import codecs
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # One record: runs of unquoted text, quoted sections (which may span
 # lines), and lone carriage returns; records end at CRLF or LF.
@@ -21,7 +25,7 @@ _RECORD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n]++|\r(?!\n))++'
 # Everything that may lie between records: line ends and blank lines.
 _BETWEEN_RECORDS = r"^[\r\n]*$"
 
-# Charsets the reader decodes, by normalised name.
+# Charsets that Spark decodes itself, by normalised name.
 _UTF8 = ("utf-8", "utf8")
 _LATIN1 = ("iso-8859-1", "latin-1", "latin1", "iso8859-1")
 _ASCII = ("us-ascii", "ascii")
@@ -31,9 +35,23 @@ def _charset(encoding: Column) -> Column:
     return F.lower(F.trim(F.coalesce(encoding, F.lit("utf-8"))))
 
 
+@F.pandas_udf(StringType())
+def _decoded_elsewhere(content: pd.Series, encoding: pd.Series) -> pd.Series:
+    """Text in any other encoding that Python knows; NULL if the bytes are
+    not valid in it or nobody knows it."""
+
+    def decode(data, name):
+        try:
+            return None if data is None else codecs.decode(bytes(data), name)
+        except (LookupError, ValueError):
+            return None
+
+    return pd.Series([decode(data, name) for data, name in zip(content, encoding)], dtype=object)
+
+
 def decoded_text(content: Column, encoding: Column) -> Column:
     """The file's text, or NULL when its bytes are not valid in the feed's
-    encoding (or the encoding is not supported).  A leading byte-order mark
+    encoding (or nobody knows the encoding).  A leading byte-order mark
     is dropped."""
     cs = _charset(encoding)
     raw_utf8 = content.cast("string")
@@ -41,6 +59,7 @@ def decoded_text(content: Column, encoding: Column) -> Column:
         F.when(cs.isin(*_UTF8) & F.is_valid_utf8(raw_utf8), raw_utf8)
         .when(cs.isin(*_ASCII) & F.is_valid_utf8(raw_utf8) & ~raw_utf8.rlike("[^\\x00-\\x7F]"), raw_utf8)
         .when(cs.isin(*_LATIN1), F.decode(content, "ISO-8859-1"))
+        .when(~cs.isin(*_UTF8, *_ASCII, *_LATIN1), _decoded_elsewhere(F.when(~cs.isin(*_UTF8, *_ASCII, *_LATIN1), content), cs))
     )
     return F.regexp_replace(text, "^\\x{FEFF}", "")
 

@@ -22,15 +22,20 @@ def read_inbox(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(path)
     )
-    # Local paths come back as file: URIs; feeds name plain folders.
     return df.select(
-        F.regexp_replace(F.col("path"), "^file:", "").alias("path"),
+        plain_path(F.col("path")).alias("path"),
         F.col("modificationTime").alias("modification_time"),
         F.col("length"),
         F.col("content"),
     )
 
 
+def plain_path(path: Column) -> Column:
+    """A path without its scheme and store, as in ``hdfs://store/data``: feeds
+    may name folders either way."""
+    return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(?=/)", "")
+
+
 def folder_of(path: Column) -> Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
@@ -45,8 +50,9 @@ def manifest(inbox: DataFrame, feeds: DataFrame) -> DataFrame:
 
     The folder is an equi-join key, so only the glob is a per-row regex;
     ``feeds`` is one row per lender and is broadcast."""
-    files = inbox.withColumns({"_folder": folder_of(F.col("path")), "nombre_archivo": name_of(F.col("path"))})
-    f = F.broadcast(feeds.withColumnRenamed("inbox", "_folder"))
+    files = inbox.withColumns({"_folder": plain_path(folder_of(F.col("path"))), "nombre_archivo": name_of(F.col("path"))})
+    folder = F.regexp_replace(plain_path(F.col("inbox")), "(?<=.)/+$", "")
+    f = F.broadcast(feeds.withColumn("_folder", folder).drop("inbox"))
     return files.join(f, "_folder").where(glob_matches(F.col("nombre_archivo"), F.col("patron"))).drop("_folder")
 
 

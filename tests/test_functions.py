@@ -19,17 +19,23 @@ def _one(spark, expr, value, dtype="string"):
 
 
 def test_classes_and_days(spark):
-    rows = [(0, 0), (0, 50), (None, 0), (100, 0), (100, "0.01"), (100, 50), (-5, 0), (100, -1)]
-    rows = [tuple(None if v is None else Decimal(str(v)) for v in r) for r in rows]
-    df = spark.createDataFrame(rows, "r decimal(24,6), o decimal(24,6)")
-    got = [r[0] for r in df.select(classify_arrears(F.col("r"), F.col("o"))).collect()]
-    assert got == ["EXCLUIDO", "EXCLUIDO", "EXCLUIDO", "PREVENTIVA", "MORA", "MORA", "PREVENTIVA", "MORA"]
-    days = spark.createDataFrame(
-        [(None if v is None else Decimal(v),) for v in [None, "-5", "0", "1", "160", "0.5"]], "d decimal(24,6)"
-    )
-    assert [r[0] for r in days.select(days_status(F.col("d"))).collect()] == [
-        "SIN_DATO", "ADELANTADO", "AL_DIA", "EN_MORA", "EN_MORA", "EN_MORA"
+    # (receivable, overdue, days unpaid) and the labels that follow.
+    cases = [
+        ("12.5", "7", "31", "MORA", "EN_MORA"),
+        ("12.5", None, "-1", "PREVENTIVA", "ADELANTADO"),
+        (None, "7", None, "EXCLUIDO", "SIN_DATO"),
+        ("0", None, "0", "EXCLUIDO", "AL_DIA"),
+        ("-3", "-7", "0.25", "MORA", "EN_MORA"),
+        ("0.000001", "0", "-0.5", "PREVENTIVA", "ADELANTADO"),
     ]
+    df = spark.createDataFrame(cases, "r string, o string, d string, clase string, dias string")
+    r, o, d = (F.col(c).cast("decimal(24,6)") for c in "rod")
+    assert df.where((classify_arrears(r, o) != F.col("clase")) | (days_status(d) != F.col("dias"))).count() == 0
+
+
+def test_text_that_is_no_number_has_no_value(spark):
+    df = spark.createDataFrame([("9d",), ("9f",), ("0x1p3",), ("1e1",)], "v string")
+    assert [r[0] for r in df.select(days_status_lenient(F.col("v"))).collect()] == ["SIN_DATO"] * 3 + ["EN_MORA"]
 
 
 def test_lenient_rules(spark):
