@@ -145,7 +145,11 @@ def _search(rows: list[tuple[np.ndarray, ...]], texts: list[bytes]) -> pa.Record
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(lengths + 1) - lengths - 1
     place = np.empty(len(doc), np.int64)
-    place[np.lexsort((start, tag, doc))] = np.arange(len(doc))
+    by_place = np.lexsort((start, tag, doc))
+    moved = np.zeros(len(doc), bool)  # repeated rows share one place
+    for c in (doc[by_place], tag[by_place], start[by_place]):
+        moved[1:] |= c[1:] != c[:-1]
+    place[by_place] = np.cumsum(moved)
     order = suffix_array(joined)
     _, shared = permuted_common_prefixes(joined, order)
     group = np.cumsum(shared[order] < LENGTH)
@@ -217,7 +221,7 @@ def repeated_ranges(keyed: DataFrame) -> DataFrame:
     cut = keyed.select("doc", "tag", "text").mapInArrow(_cut, PIECES)
     marked, equal = Window.partitionBy("marker"), Window.partitionBy("marker", "content").orderBy("doc", "tag", "start")
     found = (
-        cut.withColumn("later", F.col("later") | (F.row_number().over(equal) > 1))
+        cut.withColumn("later", F.col("later") | (F.rank().over(equal) > 1))
         .withColumn("differ", F.min("content").over(marked) != F.max("content").over(marked))
         .where(F.col("later") | F.col("differ") | F.col("turns"))
         .select("marker", "doc", "tag", "start", "n", "later")
