@@ -100,7 +100,7 @@ def test_importance_sample(spark, tables_dir):
 
 def test_cut_off_is_the_kth_largest(spark):
     rng = np.random.default_rng(8)
-    values = np.round(rng.standard_normal(3000) * 10 ** rng.integers(-3, 4, 3000), 3)
+    values = np.round(rng.standard_normal(3000) * 10.0 ** rng.integers(-3, 4, 3000), 3)
     frame = spark.createDataFrame([(float(v),) for v in values], "v double")
     for k in (1, 17, 1500, 2999):
         assert importance.cut_off(frame, "v", k) == np.sort(values)[-k]
