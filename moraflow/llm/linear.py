@@ -21,12 +21,15 @@ from moraflow.llm import texts as X
 
 #: Buckets whose log ratio between the labels is nearer to zero tell nothing.
 MIN_RATIO = 0.5
+#: Margins beyond this are equally sure, so that a few extreme texts don't bend
+#: the calibration.
+MAX_MARGIN = 10.0
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A row's margin is scale * (values . weights + bias) + shift, and its
-    chance the logistic function of that."""
+    """A row's margin is values . weights + bias, cut to +-MAX_MARGIN, and its chance
+    the logistic function of scale * margin + shift."""
 
     weights: np.ndarray
     bias: float
@@ -35,16 +38,17 @@ class LinearModel:
 
     def chance(self, sums: np.ndarray) -> np.ndarray:
         """Chances from the weighted feature sums of some rows."""
-        margin = self.scale * (sums + self.bias) + self.shift
-        return 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
+        margin = np.clip(sums + self.bias, -MAX_MARGIN, MAX_MARGIN)
+        return 1 / (1 + np.exp(-self.scale * margin - self.shift))
 
 
 Sparse = tuple[np.ndarray, np.ndarray, np.ndarray]
 """Features of some texts: where each text's begin, buckets, and values."""
 
 
-def _log_ratios(rows: DataFrame, features: Callable[[X.Block], Sparse], n_features: int, min_rows: int) -> np.ndarray:
-    """How much more often each bucket occurs under label 1 than under 0."""
+def _log_ratios(rows: DataFrame, features: Callable[[X.Block], Sparse], n_features: int, min_rows: int, min_score: float) -> np.ndarray:
+    """How much more often each bucket occurs under label 1 than under 0; 0 if the
+    two shares differ by under ``min_score`` standard errors."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, n_features), np.int64)
@@ -63,24 +67,27 @@ def _log_ratios(rows: DataFrame, features: Callable[[X.Block], Sparse], n_featur
     total = dict(zip(totals["label"], totals["count"]))
     ratios = np.zeros(n_features)
     share = [(found[c].to_numpy() + 1) / (total.get(k, 0) + 2) for k, c in enumerate(("zeros", "ones"))]
-    ratios[found["bucket"].to_numpy()] = np.log(share[1] / share[0])
+    overall = (share[0] * total.get(0, 0) + share[1] * total.get(1, 0)) / max(sum(total.values()), 1)
+    error = np.sqrt(overall * np.maximum(1 - overall, 1e-9) * sum(1 / (total.get(k, 0) + 2) for k in (0, 1)))
+    ratios[found["bucket"].to_numpy()] = np.where(np.abs(share[1] - share[0]) >= min_score * error, np.log(share[1] / share[0]), 0)
     ratios[np.abs(ratios) < MIN_RATIO] = 0
     return ratios
 
 
 def fit(
-    rows: DataFrame, features: Callable[[X.Block], Sparse], n_features: int, reg: float, min_rows: int = 1, max_iter: int = 40
+    rows: DataFrame, features: Callable[[X.Block], Sparse], n_features: int, reg: float, min_rows: int = 1, min_score: float = 0.0, max_iter: int = 60
 ) -> LinearModel:
     """Fit on columns ``text``, ``label`` 0/1 and ``fold`` int.
 
     Values are scaled by their bucket's log ratio between the labels, which lets
-    few labelled rows single out the telling n-grams; buckets in under
-    ``min_rows`` rows are left out.  Folds 1 and up train the weights.  Fold 0 is
+    few labelled rows single out the telling n-grams; buckets in under ``min_rows``
+    rows, or whose shares differ by under ``min_score`` standard errors, are left
+    out.  Folds 1 and up train the weights.  Fold 0 is
     kept apart and calibrates them: a one-feature regression maps margins to
     honest probabilities.  Without both labels the model answers the share of
     ones."""
     rows = materialize(rows.select("text", "label", "fold"), "labelled-texts")
-    ratios = _log_ratios(rows.where("fold > 0"), features, n_features, min_rows)
+    ratios = _log_ratios(rows.where("fold > 0"), features, n_features, min_rows, min_score)
     used = np.flatnonzero(ratios)
     place = np.cumsum(ratios != 0).astype(np.int32) - 1
 
@@ -99,7 +106,7 @@ def fit(
 
     labels = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     folds = {(r["label"], r["apart"]) for r in rows.select("label", (F.col("fold") == 0).alias("apart")).distinct().collect()}
-    if len(labels) < 2 or len([f for f in folds if not f[1]]) < 2:
+    if len(labels) < 2 or len([f for f in folds if not f[1]]) < 2 or not len(used):
         share = (labels.get(1, 0) + 1) / (sum(labels.values()) + 2)
         return LinearModel(np.zeros(n_features, np.float32), float(np.log(share / (1 - share))))
     vector = F.udf(lambda i, v: SparseVector(len(used), i, v), VectorUDT())
@@ -109,9 +116,14 @@ def fit(
     weights, bias = fitted.coefficients.toArray(), float(fitted.intercept)
     scale, shift = 1.0, 0.0
     if len([f for f in folds if f[1]]) == 2:
-        margin = F.udf(lambda v: SparseVector(1, [0], [float(np.dot(weights[v.indices], v.values)) + bias]), VectorUDT())
+
+        def margin_of(v: SparseVector) -> SparseVector:
+            margin = float(np.dot(weights[v.indices], v.values)) + bias
+            return SparseVector(1, [0], [min(max(margin, -MAX_MARGIN), MAX_MARGIN)])
+
+        margin = F.udf(margin_of, VectorUDT())
         apart = vectors.where("fold = 0").select("label", margin("features").alias("features"))
-        calibration = LogisticRegression(regParam=1e-3, maxIter=50).fit(apart)
+        calibration = LogisticRegression(regParam=1e-5, maxIter=50).fit(apart)
         if calibration.coefficients[0] > 0:
             scale, shift = float(calibration.coefficients[0]), float(calibration.intercept)
     vectors.unpersist()

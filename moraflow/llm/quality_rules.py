@@ -26,6 +26,8 @@ from moraflow.sources.tables import read_table
 
 FEATURE_BITS = 18
 GRAM_BYTES = 5
+#: Bytes of the word beginnings that count: they show a stem under any ending.
+STEM_BYTES = (4, 5)
 #: Weight of word and character n-grams, which are counted per word and per byte.
 WORD_SCALE, GRAM_SCALE = 30.0, 30.0
 #: At most about so many labelled documents train the classifier.
@@ -89,13 +91,18 @@ def _repeats(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def features(block: X.Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(bucket, text, value of one occurrence per text) of each kind of n-gram:
-    words, word pairs and byte windows, all with A-Z folded."""
+    words, word beginnings, word pairs and byte windows, all with A-Z folded."""
     n, shift = len(block), _U(64 - FEATURE_BITS)
     sums = X.prefix_sums(block.data, fold_case=True)
     words = X.letter_runs(block)
     h = X.hash_ranges(sums, words.starts, words.ends)
     per_word = WORD_SCALE / np.maximum(words.per_text(n), 1)
     yield (h >> shift).astype(np.int32), words.text, per_word
+    for size in STEM_BYTES:
+        longer = words.ends - words.starts >= size
+        at = words.starts[longer]
+        stems = X.hash_ranges(sums, at, at + size) ^ _U(0x3333333333333333)
+        yield (stems >> shift).astype(np.int32), words.text[longer], per_word
     pair = words.text[:-1] == words.text[1:]
     yield (X.mix(h[:-1] + h[1:] * _U(5))[pair] >> shift).astype(np.int32), words.text[:-1][pair], per_word
     at = np.arange(max(len(block.data) - GRAM_BYTES + 1, 0))
@@ -131,7 +138,7 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
         .join(known.where(share), "doc_id")
         .select("text", "label", F.pmod(F.shiftright(order, 20), F.lit(5)).cast("int").alias("fold"))
     )
-    return linear.fit(rows, _sparse, 1 << FEATURE_BITS, REG, min_rows=5)
+    return linear.fit(rows, _sparse, 1 << FEATURE_BITS, REG, min_rows=5, min_score=3.0)
 
 
 def judge(documents: DataFrame, model: linear.LinearModel, min_chance: float = MIN_CHANCE, keep_columns: bool = False) -> DataFrame:
