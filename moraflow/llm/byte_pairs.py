@@ -34,7 +34,7 @@ from moraflow.llm import texts as X
 from moraflow.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-WORDS_KEPT = 1 << 18
+WORDS_KEPT = 1 << 17
 #: Words of more bytes than this are merged sweep by sweep.
 SHORT = 128
 _NONE = 1 << 30
