@@ -12,11 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
-from moraflow.config import materialize
+from moraflow.config import fresh_dir, materialize
 from moraflow.llm import texts as X
 
 #: Buckets whose log ratio between the labels is nearer to zero tell nothing.
@@ -24,6 +26,9 @@ MIN_RATIO = 0.5
 #: Margins beyond this are equally sure, so that a few extreme texts don't bend
 #: the calibration.
 MAX_MARGIN = 10.0
+#: How Spark ML stores vectors; a sparse one has type 0.
+STORED_VECTOR = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+_VECTORS = StructType().add("label", DoubleType()).add("fold", IntegerType()).add("features", VectorUDT())
 
 
 @dataclass(frozen=True)
@@ -98,34 +103,36 @@ def fit(
                 use = ratios[buckets] != 0
                 kept = np.concatenate([[0], np.cumsum(use)])[offsets].astype(np.int32)
                 values = values[use] * ratios[buckets[use]]
-                part = batch.slice(block.first_row, len(block))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(kept, pa.array(place[buckets[use]])), pa.ListArray.from_arrays(kept, pa.array(values)), part["label"], part["fold"]],
-                    names=["indices", "vals", "label", "fold"],
+                part, n = batch.slice(block.first_row, len(block)), len(block)
+                vectors = pa.StructArray.from_arrays(
+                    [
+                        pa.array(np.zeros(n, np.int8)),
+                        pa.array(np.full(n, len(used), np.int32)),
+                        pa.ListArray.from_arrays(kept, pa.array(place[buckets[use]])),
+                        pa.ListArray.from_arrays(kept, pa.array(values)),
+                    ],
+                    names=["type", "size", "indices", "values"],
                 )
+                yield pa.RecordBatch.from_arrays([part["label"].cast(pa.float64()), part["fold"], vectors], names=["label", "fold", "features"])
 
     labels = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     folds = {(r["label"], r["apart"]) for r in rows.select("label", (F.col("fold") == 0).alias("apart")).distinct().collect()}
     if len(labels) < 2 or len([f for f in folds if not f[1]]) < 2 or not len(used):
         share = (labels.get(1, 0) + 1) / (sum(labels.values()) + 2)
         return LinearModel(np.zeros(n_features, np.float32), float(np.log(share / (1 - share))))
-    vector = F.udf(lambda i, v: SparseVector(len(used), i, v), VectorUDT())
-    vectors = rows.mapInArrow(scaled, "indices array<int>, vals array<double>, label int, fold int")
-    vectors = vectors.select(F.col("label").cast("double").alias("label"), "fold", vector("indices", "vals").alias("features")).persist()
+    # Read back as vectors, the written rows need no conversion in Python.
+    path = fresh_dir(rows.sparkSession, "labelled-vectors")
+    rows.mapInArrow(scaled, f"label double, fold int, features {STORED_VECTOR}").write.parquet(path)
+    vectors = rows.sparkSession.read.schema(_VECTORS).parquet(path)
     fitted = LogisticRegression(regParam=reg, maxIter=max_iter, standardization=False).fit(vectors.where("fold > 0"))
     weights, bias = fitted.coefficients.toArray(), float(fitted.intercept)
     scale, shift = 1.0, 0.0
     if len([f for f in folds if f[1]]) == 2:
-
-        def margin_of(v: SparseVector) -> SparseVector:
-            margin = float(np.dot(weights[v.indices], v.values)) + bias
-            return SparseVector(1, [0], [min(max(margin, -MAX_MARGIN), MAX_MARGIN)])
-
-        margin = F.udf(margin_of, VectorUDT())
-        apart = vectors.where("fold = 0").select("label", margin("features").alias("features"))
+        margin = vector_to_array(F.col("rawPrediction"))[1]
+        cut = F.greatest(F.least(margin, F.lit(MAX_MARGIN)), F.lit(-MAX_MARGIN))
+        apart = fitted.transform(vectors.where("fold = 0")).select("label", array_to_vector(F.array(cut)).alias("features"))
         calibration = LogisticRegression(regParam=1e-5, maxIter=50).fit(apart)
         if calibration.coefficients[0] > 0:
             scale, shift = float(calibration.coefficients[0]), float(calibration.intercept)
-    vectors.unpersist()
     ratios[used] *= weights
     return LinearModel(ratios.astype(np.float32), bias, scale, shift)
