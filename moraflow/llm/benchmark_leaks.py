@@ -1,18 +1,21 @@
 """Find documents that give benchmark passages away, also reworded ones.
 
 1. Word weights: inverse document frequencies over the whole corpus.
-2. A latent space: a randomised singular value decomposition of the benchmark's
-   TF-IDF passages, with the products taken where the passages lie.
-3. Candidates: every document is read in overlapping windows of 64 words, and
-   windows near a benchmark item by cosine in the latent space are looked at.
-4. Checks: the item's most telling words, its answer, must stand in the window, and
-   item and window must share a long common subsequence of words.
+2. Candidates: every document is read in overlapping windows that grow with the
+   items' lengths.  An index from words to items gives the windows that hold enough
+   of an item's most telling words, its answer.  The checks below ask for these
+   words anyway, so no copy is lost here, whatever text surrounds it.
+3. Checks: item and window must share a long common subsequence of words.
+4. A latent space: a randomised singular value decomposition of the benchmark's
+   TF-IDF passages, with the products taken where the passages lie.  It tells how
+   near a passage found is to its item, and decides nothing.
 
 The benchmark is searched for in blocks of items, each in one pass over the
 documents, so what a task holds is bounded however large the benchmark is.
 
 Defined cases: NULL and blank texts and items match nothing; items of the same
-text are each reported; rows that repeat an id are judged one by one and their
+text are each reported; items of under 8 words must stand in the text word for word,
+as a share of so few is met by chance; rows that repeat an id are judged one by one and their
 pairs reported once; without items nothing is found and every document is kept.
 Extra columns are ignored.
 """
@@ -32,14 +35,15 @@ from moraflow.sources.tables import read_table
 
 BUCKET_BITS = 16
 RANK, EXTRA = 96, 16
-#: Windows are two neighbouring chunks of this many words.
-CHUNK_WORDS = 32
-MIN_COSINE = 0.5
-#: Shares of an item's telling words, and of all its words in order.
-MIN_ANSWER, MIN_SEQUENCE = 0.6, 0.6
+#: Share of an item's telling words, and of all its words in order, that must be
+#: found.  Items of fewer than ``SHORT`` words must be found whole.
+MIN_SHARE = 0.6
+SHORT = 8
 #: A match may be longer than its item by this factor.
 STRETCH = 1.25
 ITEMS_AT_ONCE = 2048
+#: Pairs of windows and items that are counted at a time.
+PAIRS_AT_ONCE = 1 << 20
 _U = np.uint64
 _N = 1 << BUCKET_BITS
 
@@ -141,9 +145,22 @@ def _placed(bucket: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return space
 
 
+@dataclass
+class Postings:
+    """The items of like length that each word is telling for: those of word k are
+    ``items[starts[k]:starts[k + 1]]``.  Two neighbouring chunks of ``chunk`` words
+    hold any stretch that could match one of them."""
+
+    chunk: int
+    starts: np.ndarray
+    items: np.ndarray
+
+
 @dataclass
 class Items:
-    """A block of benchmark items, ready to be looked for."""
+    """A block of benchmark items, ready to be looked for.  ``vocabulary`` holds all
+    telling words in order, ``known`` the buckets they fall in, and ``needed`` how
+    many of its telling words each item asks for."""
 
     ids: list[int]
     latent: np.ndarray
@@ -151,6 +168,19 @@ class Items:
     telling: list[set[int]]
     place: np.ndarray
     space: np.ndarray
+    vocabulary: np.ndarray
+    known: np.ndarray
+    needed: np.ndarray
+    postings: list[Postings]
+
+
+def _share(item: list[int]) -> float:
+    return MIN_SHARE if len(item) >= SHORT else 1.0
+
+
+def _stretch(item: list[int]) -> int:
+    """Words in the longest stretch that may match an item."""
+    return int(STRETCH * len(item)) + 1
 
 
 def prepare(items: list[tuple[int, str]], weights: np.ndarray, space: np.ndarray) -> Items:
@@ -163,14 +193,32 @@ def prepare(items: list[tuple[int, str]], weights: np.ndarray, space: np.ndarray
     latent, words, telling = [], [], []
     for _, text in items:
         hashes = np.concatenate([np.zeros(0, _U), *(_words(b)[0] for b in X.blocks(pa.array([text], pa.string())))])
-        at = place[_buckets(hashes)]
-        vector = compact[at[at >= 0]].sum(axis=0)
-        latent.append(vector / max(float(np.linalg.norm(vector)), 1e-9))
+        latent.append(_latent(hashes, place, compact))
         words.append(hashes.tolist())
         distinct = np.unique(hashes)
         heavy = np.argsort(-weights[_buckets(distinct)], kind="stable")
-        telling.append(set(distinct[heavy[: -(-len(distinct) // 3)]].tolist()))
-    return Items([i for i, _ in items], np.array(latent, np.float32), words, telling, place, compact)
+        telling.append(distinct[heavy[: -(-len(distinct) // 3)]])
+    vocabulary, word = np.unique(np.concatenate(telling), return_inverse=True)
+    owner = np.repeat(np.arange(len(items)), [len(t) for t in telling])
+    chunk = np.array([1 << max(5, (_stretch(w) - 1).bit_length()) for w in words])
+    postings = []
+    for size in np.unique(chunk[owner]).tolist():
+        here = np.flatnonzero(chunk[owner] == size)
+        here = here[np.argsort(word[here], kind="stable")]
+        postings.append(Postings(size, np.searchsorted(word[here], np.arange(len(vocabulary) + 1)), owner[here]))
+    known = np.zeros(_N, bool)
+    known[_buckets(vocabulary)] = True
+    needed = np.array([np.ceil(_share(w) * len(t) - 1e-9) for w, t in zip(words, telling)])
+    return Items(
+        [i for i, _ in items], np.array(latent, np.float32), words, [set(t.tolist()) for t in telling], place, compact, vocabulary, known, needed, postings
+    )
+
+
+def _latent(hashes: np.ndarray, place: np.ndarray, space: np.ndarray) -> np.ndarray:
+    """Unit vector of a passage in the latent space."""
+    at = place[_buckets(hashes)]
+    vector = space[at[at >= 0]].sum(axis=0)
+    return vector / max(float(np.linalg.norm(vector)), 1e-9)
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -187,51 +235,65 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def _matches(item: list[int], telling: set[int], around: list[int]) -> tuple[float, float]:
+def _matches(item: list[int], telling: set[int], around: list[int]) -> tuple[float, float, int]:
     """Shares of the telling words and of the common subsequence in the best
-    stretch of ``around`` that is little longer than the item."""
+    stretch of ``around`` that is little longer than the item, and its start."""
     answer = len(telling.intersection(around)) / max(len(telling), 1)
-    if answer < MIN_ANSWER:
-        return answer, 0.0
-    length, best = int(STRETCH * len(item)) + 1, 0
+    length, best, start = _stretch(item), 0, 0
     step = max(1, length - len(item))
     for k in range(0, max(1, len(around) - length + step), step):
-        best = max(best, common_subsequence(item, around[k : k + length]))
-    return answer, best / len(item)
+        if (shared := common_subsequence(item, around[k : k + length])) > best:
+            best, start = shared, k
+    return answer, best / len(item), start
+
+
+def _candidates(hashes: np.ndarray, text: np.ndarray, first_word: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, begin, end) of each window of words that holds enough of an
+    item's telling words."""
+    at = np.flatnonzero(items.known[_buckets(hashes)])
+    word = np.searchsorted(items.vocabulary, hashes[at])
+    real = items.vocabulary[np.minimum(word, len(items.vocabulary) - 1)] == hashes[at]
+    at, word = at[real], word[real]
+    ends = np.append(first_word[1:], len(hashes))
+    for part in items.postings:
+        asked = part.starts[word + 1] > part.starts[word]
+        place, telling = at[asked], word[asked]
+        chunks = -(-(ends - first_word) // part.chunk)
+        base = np.cumsum(chunks) - chunks
+        nth = (place - first_word[text[place]]) // part.chunk
+        window = base[text[place]] + nth
+        # A window is a chunk and the next one of the same text.
+        keys = np.unique(np.concatenate([window, window[nth > 0] - 1]) * len(items.vocabulary) + np.concatenate([telling, telling[nth > 0]]))
+        window, telling = np.divmod(keys, len(items.vocabulary))
+        counts = part.starts[telling + 1] - part.starts[telling]
+        before = np.cumsum(counts) - counts
+        opens = np.flatnonzero(np.diff(window, prepend=-1))
+        cuts = opens[np.flatnonzero(np.diff(before[opens] // PAIRS_AT_ONCE, prepend=-1))]
+        for a, b in zip(cuts, np.append(cuts[1:], len(keys))):
+            n = counts[a:b]
+            posting = np.arange(n.sum()) + np.repeat(part.starts[telling[a:b]] - before[a:b] + before[a], n)
+            pairs, found = np.unique(np.repeat(window[a:b], n) * len(items.ids) + part.items[posting], return_counts=True)
+            chosen, item = np.divmod(pairs, len(items.ids))
+            enough = found >= items.needed[item]
+            chosen, item = chosen[enough], item[enough]
+            t = np.searchsorted(base + chunks, chosen, side="right")
+            begin = first_word[t] + (chosen - base[t]) * part.chunk
+            yield from zip(t.tolist(), item.tolist(), begin.tolist(), np.minimum(begin + 2 * part.chunk, ends[t]).tolist())
 
 
 def leaks_in(block: X.Block, items: Items) -> Iterator[tuple[int, int, float, float, float]]:
     """(text, item, cosine, answer share, sequence share) of each pair found."""
     hashes, text = _words(block)
-    if not len(hashes) or not len(items.ids):
+    if not len(hashes) or not len(items.vocabulary):
         return
-    first_word = np.searchsorted(text, np.arange(len(block)))
-    nth = np.arange(len(hashes)) - first_word[text]
-    new = np.flatnonzero(nth % CHUNK_WORDS == 0)
-    chunk = np.cumsum(nth % CHUNK_WORDS == 0) - 1
-    at = items.place[_buckets(hashes)]
-    known = np.flatnonzero(at >= 0)
-    sums = np.zeros((len(new) + 1, items.space.shape[1]), np.float32)
-    if len(known):
-        owner = chunk[known]
-        starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
-        sums[owner[starts]] = np.add.reduceat(items.space[at[known]], starts, axis=0)
-    windows = sums[:-1].copy()
-    joined = np.append(text[new][1:] == text[new][:-1], False)
-    windows[joined] += sums[1:][joined]
-    windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-    cosines = windows @ items.latent.T
-    window, item = np.nonzero(cosines >= MIN_COSINE)
-    best: dict[tuple[int, int], tuple[float, float, float]] = {}
-    ends = np.append(first_word[1:], len(hashes))
-    for w, i in zip(window.tolist(), item.tolist()):
-        t, n = int(text[new[w]]), len(items.words[i])
-        begin, end = max(int(first_word[t]), int(new[w]) - n), min(int(ends[t]), int(new[w]) + 2 * CHUNK_WORDS + n)
-        answer, sequence = _matches(items.words[i], items.telling[i], hashes[begin:end].tolist())
-        if sequence >= MIN_SEQUENCE:
-            best[t, i] = max(best.get((t, i), (0.0, 0.0, 0.0)), (sequence, answer, float(cosines[w, i])))
-    for (t, i), (sequence, answer, cosine) in best.items():
-        yield t, i, cosine, answer, sequence
+    best: dict[tuple[int, int], tuple[float, float, int]] = {}
+    for t, i, begin, end in _candidates(hashes, text, np.searchsorted(text, np.arange(len(block))), items):
+        answer, sequence, start = _matches(items.words[i], items.telling[i], hashes[begin:end].tolist())
+        if sequence >= _share(items.words[i]):
+            best[t, i] = max(best.get((t, i), (0.0, 0.0, 0)), (sequence, answer, begin + start))
+    for (t, i), (sequence, answer, start) in best.items():
+        passage = hashes[start : min(start + len(items.words[i]), int(np.searchsorted(text, t, side="right")))]
+        yield t, i, float(_latent(passage, items.place, items.space) @ items.latent[i]), answer, sequence
 
 
 def _item_blocks(documents: DataFrame, benchmark: DataFrame) -> Iterator[Items]:

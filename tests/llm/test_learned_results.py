@@ -104,3 +104,14 @@ def test_cut_off_is_the_kth_largest(spark):
     frame = spark.createDataFrame([(float(v),) for v in values], "v double")
     for k in (1, 17, 1500, 2999):
         assert importance.cut_off(frame, "v", k) == np.sort(values)[-k]
+
+
+def test_copies_of_any_length_are_found_in_other_text(spark):
+    # Invented words of two languages; copies stand in text of the other language.
+    rng = random.Random(8)
+    prose = lambda language, n: " ".join(f"{language}{int(5000 * rng.random() ** 3)}" for _ in range(n))
+    items = [(k, prose("ab"[k % 2], rng.choice((7, 15, 40, 400)))) for k in range(3000)]
+    copied = range(0, 3000, 10)
+    documents = [(k, f"{prose('b', 300)} {items[k][1]} {prose('b', 300)}") for k in copied] + [(k, prose("a", 600)) for k in range(3000, 3050)]
+    found = benchmark_leaks.leaked_items(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k, k) for k in copied}
