@@ -59,7 +59,8 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
 
 
 def word_weights(documents: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each word bucket over all documents."""
+    """Inverse document frequency of each word bucket over all documents.  It is 1
+    for a word in all of them, so a passage that all hold keeps its weight."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, texts = np.zeros(_N + 1, np.int64), 0
@@ -78,7 +79,7 @@ def word_weights(documents: DataFrame) -> np.ndarray:
     found = documents.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     n = np.zeros(_N + 1)
     n[found["bucket"].to_numpy()] = found["n"].to_numpy()
-    return np.log((n[_N] + 1) / (n[:_N] + 1)).astype(np.float32)
+    return (1 + np.log((n[_N] + 1) / (n[:_N] + 1))).astype(np.float32)
 
 
 def _item_rows(batch: pa.RecordBatch, weights: np.ndarray) -> Iterator[np.ndarray]:

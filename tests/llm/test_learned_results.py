@@ -115,3 +115,15 @@ def test_copies_of_any_length_are_found_in_other_text(spark):
     documents = [(k, f"{prose('b', 300)} {items[k][1]} {prose('b', 300)}") for k in copied] + [(k, prose("a", 600)) for k in range(3000, 3050)]
     found = benchmark_leaks.leaked_items(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k, k) for k in copied}
+
+
+@pytest.mark.parametrize("every", [1, 3])
+def test_widely_copied_passages_are_found(spark, every):
+    # Invented words: one passage stands in each or in every third text.
+    rng = random.Random(9)
+    prose = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    passage = prose(40)
+    documents = spark.createDataFrame([(k, prose(200) + (f" {passage} " if k % every == 0 else " ") + prose(200)) for k in range(60)], "doc_id long, text string")
+    found = benchmark_leaks.leaked_items(documents, spark.createDataFrame([(1, passage)], "item_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == set(range(0, 60, every))
+    assert min(r["cosine"] for r in found) > 0.99
