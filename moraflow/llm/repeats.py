@@ -10,7 +10,8 @@ windows with one marker form a piece.  Equal windows have equal markers, so a
 window can only repeat in pieces of its own marker.  Markers that occur once are
 dropped; pieces with equal contents count as one; and only pieces that share a
 marker but differ are fetched, dealt out by marker, and searched with a suffix
-array and its common prefixes.
+array and its common prefixes.  Where a common line gives its marker to more pieces than
+one suffix array should hold, their windows are dealt out by hashes of all their bytes.
 
 Defined cases: NULL counts as the empty text; texts under 100 bytes lose
 nothing; rows that repeat a whole (id, text) pair stand at one place, so neither
@@ -25,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,10 @@ MOST_WINDOWS = 512
 SHARD_BYTES = 1 << 20
 #: Equal pieces are looked for in about so many bytes of text before the shuffle.
 TOGETHER_BYTES = 8 << 20
+#: Windows of common markers are hashed about so many at a time.
+WINDOWS_AT_ONCE = 1 << 18
 _U = np.uint64
+DEALT = "marker long, doc long, tag long, start int, n int, piece binary"
 PIECES = "marker long, content long, doc long, tag long, start int, n int, turns boolean, later boolean"
 
 
@@ -178,13 +183,27 @@ def _search(rows: list[tuple[np.ndarray, ...]], texts: list[bytes]) -> pa.Record
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a partition sorted by marker into shards between markers."""
+    """Repeated windows of a partition sorted by marker and place.  Pieces are cut
+    into shards between markers; see ``_windows`` for rows without bytes."""
     rows, texts, size, last = [], [], 0, None
+    first = [np.zeros(0, np.int64)] * 4
     for batch in batches:
-        marker = batch["marker"].to_numpy()
-        columns = [batch[c].to_numpy() for c in ("doc", "tag", "start", "n")]
-        content = batch["piece"].to_pylist()
-        changes = [0, *(np.flatnonzero(marker[1:] != marker[:-1]) + 1).tolist(), len(marker)]
+        length = pc.binary_length(batch["piece"]).fill_null(-1).to_numpy()
+        known, single, whole = (batch.filter(pa.array(k)) for k in (length < 0, length == 0, length > 0))
+        if len(known):
+            yield known.select(["doc", "tag", "start", "n"])
+        if len(single):
+            # The first row of a marker is the earliest; that of the last marker is carried on.
+            place = [np.concatenate([f, single[c].to_numpy()]) for f, c in zip(first, ("marker", "doc", "tag", "start"))]
+            opens = np.flatnonzero(np.concatenate([[True], place[0][1:] != place[0][:-1]]))
+            earliest = np.repeat(opens, np.diff(np.append(opens, len(place[0]))))
+            later = np.any([c != c[earliest] for c in place[1:]], axis=0)
+            first = [c[opens[-1:]] for c in place]
+            yield _ranges(*(c[later] for c in place[1:]), np.ones(later.sum()))
+        marker = whole["marker"].to_numpy()
+        columns = [whole[c].to_numpy() for c in ("doc", "tag", "start", "n")]
+        content = whole["piece"].to_pylist()
+        changes = [0, *(np.flatnonzero(marker[1:] != marker[:-1]) + 1).tolist(), len(marker)] if len(marker) else []
         for a, b in zip(changes, changes[1:]):
             if size >= SHARD_BYTES and marker[a] != last:
                 if (found := _search(rows, texts)) is not None:
@@ -198,42 +217,95 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield found
 
 
+def _ranges(doc: np.ndarray, tag: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(doc), pa.array(tag), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))]
+    return pa.RecordBatch.from_arrays(columns, names=["doc", "tag", "start", "n"])
+
+
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the pieces asked for, out of their texts."""
+    """The bytes of the pieces asked for, out of their texts, and the windows of
+    those with a common marker."""
     for batch in batches:
         asked = batch["asked"]
         counts = np.diff(asked.offsets.to_numpy())
         flat = asked.flatten()
-        marker, start, n = (flat.field(k) for k in range(3))
+        marker, start, n = (flat.field(k).to_numpy() for k in range(3))
+        common = flat.field(3).to_numpy(zero_copy_only=False)
         row = np.repeat(np.arange(len(batch)), counts)
-        spans = zip(row.tolist(), start.to_pylist(), n.to_pylist())
+        doc, tag = batch["doc"].to_numpy()[row], batch["tag"].to_numpy()[row]
         texts = [t.encode() for t in batch["text"].to_pylist()]
-        piece = pa.array([texts[r][s : s + k + LENGTH - 1] for r, s, k in spans], pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [marker, batch["doc"].take(pa.array(row)), batch["tag"].take(pa.array(row)), start, n, piece],
-            names=["marker", "doc", "tag", "start", "n", "piece"],
-        )
 
+        def cut(at: np.ndarray) -> list[bytes]:
+            return [texts[r][s : s + k + LENGTH - 1] for r, s, k in zip(row[at].tolist(), start[at].tolist(), n[at].tolist())]
 
-def repeated_ranges(keyed: DataFrame) -> DataFrame:
-    """doc, tag and ``ranges``, the runs of repeated windows in that text as
-    (start, n) pairs; texts without any are left out."""
+        at = np.flatnonzero(~common)
+        yield _dealt(marker[at], doc[at], tag[at], start[at], n[at], pa.array(cut(at), pa.binary()))
+        at = np.flatnonzero(common)
+        turns = np.flatnonzero(np.diff(np.cumsum(n[at]) // WINDOWS_AT_ONCE, prepend=-1))
+        for some in np.split(at, turns[1:]) if len(at) else ():
+            yield from _windows(doc[some], tag[some], start[some], n[some], cut(some))
+
+
+def _dealt(marker: np.ndarray, doc: np.ndarray, tag: np.ndarray, start: np.ndarray, n: np.ndarray, piece: pa.Array) -> pa.RecordBatch:
+    columns = [pa.array(c) for c in (marker, doc, tag, start.astype(np.int32), n.astype(np.int32))]
+    return pa.RecordBatch.from_arrays([*columns, piece], names=[c.split()[0] for c in DEALT.split(", ")])
+
+
+def _windows(doc: np.ndarray, tag: np.ndarray, start: np.ndarray, n: np.ndarray, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """The windows of some pieces, each with the hash of its bytes as its marker and
+    no bytes.  Those that repeat one of these pieces are known to be repeats: their
+    bytes are NULL, and they carry markers of their own, so that copies of a common
+    window do not meet in one task."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    piece = np.repeat(np.arange(len(n)), n)
+    offset = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
+    at = offset + (np.cumsum(n + LENGTH - 1) - n - LENGTH + 1)[piece]
+    content = X.hash_ranges(X.prefix_sums(data), at, at + LENGTH).view(np.int64)
+    doc, tag, start = doc[piece], tag[piece], start[piece] + offset
+    order = np.lexsort((start, tag, doc, content))
+    ranked = content[order]
+    opens = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    earliest = order[np.repeat(opens, np.diff(np.append(opens, len(order))))]
+    later = np.zeros(len(order), bool)
+    later[order] = np.any([c[order] != c[earliest] for c in (doc, tag, start)], axis=0)
+    one = order[opens]
+    yield _dealt(content[one], doc[one], tag[one], start[one], np.ones(len(one)), pa.array([b""] * len(one), pa.binary()))
+    before = np.concatenate([[False], later[:-1] & (piece[1:] == piece[:-1])])
+    run = np.flatnonzero(later & ~before)
+    length = np.bincount(np.cumsum(later & ~before)[later] - 1, minlength=len(run))
+    own = X.mix(doc[run].view(_U) * _U(31) + start[run].astype(_U)).view(np.int64)
+    yield _dealt(own, doc[run], tag[run], start[run], length, pa.nulls(len(run), pa.binary()))
+
+
+def _dealt_out(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """What is to be compared, with the marker that brings it together."""
+    asked = found.where("not later").groupBy("doc", "tag").agg(F.collect_list(F.struct("marker", "start", "n", "common")).alias("asked"))
+    places = keyed.select("doc", "tag", "text").join(asked, ["doc", "tag"])
+    return places.select("doc", "tag", "text", "asked").mapInArrow(_fetch, DEALT)
+
+
+def shared_pieces(keyed: DataFrame) -> DataFrame:
+    """Pieces that equal an earlier one (``later``) or must be compared with others
+    of their marker; ``common`` where these are too many for one suffix array."""
     cut = keyed.select("doc", "tag", "text").mapInArrow(_cut, PIECES)
     marked, equal = Window.partitionBy("marker"), Window.partitionBy("marker", "content").orderBy("doc", "tag", "start")
-    found = (
+    return (
         cut.withColumn("later", F.col("later") | (F.rank().over(equal) > 1))
         .withColumn("differ", F.min("content").over(marked) != F.max("content").over(marked))
+        .withColumn("common", F.sum(F.when(~F.col("later"), F.col("n") + LENGTH - 1).otherwise(0)).over(marked) > SHARD_BYTES)
         .where(F.col("later") | F.col("differ") | F.col("turns"))
-        .select("marker", "doc", "tag", "start", "n", "later")
+        .select("marker", "doc", "tag", "start", "n", "later", "common")
     )
-    found = materialize(found, "shared-pieces")
-    asked = found.where("not later").groupBy("doc", "tag").agg(F.collect_list(F.struct("marker", "start", "n")).alias("asked"))
-    places = keyed.select("doc", "tag", "text").join(asked, ["doc", "tag"])
+
+
+def repeated_ranges(keyed: DataFrame) -> DataFrame:
+    """doc, tag and ``ranges``, the runs of repeated windows in that text as
+    (start, n) pairs; texts without any are left out."""
+    found = materialize(shared_pieces(keyed), "shared-pieces")
     searched = (
-        places.select("doc", "tag", "text", "asked")
-        .mapInArrow(_fetch, "marker long, doc long, tag long, start int, n int, piece binary")
+        _dealt_out(keyed, found)
         .repartition("marker")
-        .sortWithinPartitions("marker")
+        .sortWithinPartitions("marker", "doc", "tag", "start")
         .mapInArrow(_search_shards, "doc long, tag long, start int, n int")
     )
     ranges = found.where("later").select("doc", "tag", "start", "n").unionByName(searched)

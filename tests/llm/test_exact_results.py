@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from moraflow.llm import byte_pairs, chats, near_copies, piece_counts, quality_rules, repeats, suffixes
 from moraflow.llm.url_filters import host_and_path, match_rules
@@ -88,6 +89,20 @@ def test_repeated_passages(spark, documents, rows):
     assert repeats.removal_digests(empty(spark)).count() == 0
 
 
+def test_pieces_around_a_common_line_are_dealt_out(spark, documents, rows, monkeypatch):
+    whole = sorted(map(tuple, repeats.removal_digests(documents).collect()))
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 1000)
+    assert sorted(map(tuple, repeats.removal_digests(documents).collect())) == whole
+    rng = random.Random(10)
+    line = "A line that very many of these invented texts have in common."
+    prose = lambda: " ".join(str(rng.random()) for _ in range(10))
+    texts = spark.createDataFrame([(k, f"{prose()}\n{line}\n{prose()}") for k in range(500)], "doc_id long, text string")
+    keyed = repeats._keyed(texts)
+    dealt = repeats._dealt_out(keyed, repeats.shared_pieces(keyed)).groupBy("marker").agg(F.count("*").alias("n"), F.sum(F.length("piece")).alias("bytes"))
+    most = dealt.agg(F.max("n"), F.max("bytes")).first()
+    assert most[0] <= 20 and most[1] <= 1000
+
+
 def test_repeated_rows_and_ids_keep_their_own_text(spark):
     rng = random.Random(9)
     one, two = made_up_text(rng, 50), made_up_text(rng, 50)
