@@ -62,11 +62,17 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn(documents: DataFrame, max_learned: int = MAX_LEARNED) -> Models:
-    """Count trigrams by language in documents with a text and a language, in a
-    sample by id hash if there are more than ``max_learned``."""
+    """Count trigrams by language in documents with a text and a language.  If there
+    are more than ``max_learned``, a sample by id hash is taken of each language;
+    rare languages keep all their documents."""
     known = documents.where("text is not null and lang is not null and doc_id is not null").where(~held_out(F.col("doc_id")))
-    share = min(1.0, max_learned / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * share)).select("lang", "text")
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    # At least the share of all documents, and at least an equal part for each language.
+    least = max_learned / max(sum(sizes.values()), 1)
+    below = [(lang, int((1 << 40) * min(1.0, max(least, max_learned / len(sizes) / n)))) for lang, n in sizes.items()]
+    shares = documents.sparkSession.createDataFrame(below, "lang string, below long")
+    sample = known.select("doc_id", "lang", "text").join(F.broadcast(shares), "lang")
+    sample = sample.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("below")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -43,6 +43,13 @@ def test_languages_on_held_out_documents(spark, tables_dir):
     assert [r["lang_pred"] for r in odd[:3]] == ["und"] * 3 and all(r["score"] == 0 for r in odd[:3])
 
 
+def test_rare_languages_are_learned(spark):
+    # Invented texts: one in a thousand is in the second language.
+    rows = [(k, "ab" * 20, "common") if k % 1000 else (k, "xy" * 20, "rare") for k in range(20_000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert languages.learn(documents, max_learned=40).langs == ["common", "rare"]
+
+
 def test_mixed_text_has_both_languages(spark, tables_dir):
     documents = read_table(spark, tables_dir, "documents")
     models = languages.learn(documents)
