@@ -209,6 +209,8 @@ def prefix_trie(turns: DataFrame, most: int = MOST) -> DataFrame:
     path = materialize(paths(turns), "trie-paths")
     prefix = ["depth", "p1", "p2"]
     found = path.groupBy(*prefix).agg(F.min("conv_id").alias("name"), F.count("*").alias("n_convs"), F.sum(F.col("last") - F.col("depth") + 1).alias("weight"))
+    # Written first, so that the join below can split the rows of a very common opening.
+    found = materialize(found, "trie-openings")
     total = path.where("depth = 0").agg(F.sum(F.col("last") + 1)).first()[0] or 0
     n_levels = 1
     while most**n_levels < total:

@@ -67,25 +67,26 @@ class Node:
 
 
 def tree(matrix: np.ndarray) -> tuple[Node, np.ndarray]:
-    """Halve the rows until leaves are small, each time along the line between two rows
-    that are far apart, so that similar rows share a node and the maxima stay low.  Rows
-    are compared by the columns used most.  Returns the root and the rows' order."""
+    """The rows' tree and their order in it.  Rows are compared by the columns used most."""
     used = np.count_nonzero(matrix, axis=0)
     looks = (matrix[:, np.argsort(-used, kind="stable")[:LIKENESS]] > 0).astype(np.float32)
     order = np.arange(len(matrix))
-
-    def part(start: int, stop: int) -> Node:
-        rows = order[start:stop]
-        if len(rows) <= LEAF:
-            return Node(start, stop, matrix[rows].max(axis=0))
-        seen = looks[rows]
-        one = seen[np.argmin(seen @ seen[0])]
-        other = seen[np.argmin(seen @ one)]
-        order[start:stop] = rows[np.argsort(seen @ (one - other), kind="stable")]
-        parts = part(start, (start + stop) // 2), part((start + stop) // 2, stop)
-        return Node(start, stop, np.maximum(parts[0].most, parts[1].most), parts)
-
-    return part(0, len(matrix)), order
+    return _halve(matrix, looks, order, 0, len(matrix)), order
+
+
+def _halve(matrix: np.ndarray, looks: np.ndarray, order: np.ndarray, start: int, stop: int) -> Node:
+    """Halve rows until leaves are small, each time along the line between two rows that
+    are far apart, so that similar rows share a node and the maxima stay low."""
+    rows = order[start:stop]
+    if len(rows) <= LEAF:
+        return Node(start, stop, matrix[rows].max(axis=0))
+    seen = looks[rows]
+    one = seen[np.argmin(seen @ seen[0])]
+    other = seen[np.argmin(seen @ one)]
+    order[start:stop] = rows[np.argsort(seen @ (one - other), kind="stable")]
+    middle = (start + stop) // 2
+    parts = _halve(matrix, looks, order, start, middle), _halve(matrix, looks, order, middle, stop)
+    return Node(start, stop, np.maximum(parts[0].most, parts[1].most), parts)
 
 
 @dataclass
