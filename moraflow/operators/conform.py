@@ -11,12 +11,11 @@ from moraflow.functions.headers import canonical_names, header_collides, with_oc
 from moraflow.functions.rules import classify_arrears_lenient, days_status_lenient
 
 
-def with_header_names(parsed: DataFrame) -> DataFrame:
-    """Add ``raw_header``, ``columnas`` (deduplicated canonical names) and
-    ``colision`` to parsed files (see ``csv_text.parse_reports``)."""
-    raw = F.element_at(F.col("records"), 1)
+def with_header_names(files: DataFrame) -> DataFrame:
+    """Add ``columnas`` (deduplicated canonical names) and ``colision`` to files with a
+    ``raw_header``; NULL where the file is not ``ok``."""
     return (
-        parsed.withColumn("raw_header", F.when(F.col("ok"), raw))
+        files.withColumn("raw_header", F.when(F.col("ok"), F.col("raw_header")))
         .withColumn("_canon", canonical_names(F.col("raw_header")))
         .withColumn("columnas", with_occurrence_suffix(F.col("_canon")))
         .withColumn("colision", header_collides(F.col("columnas")))

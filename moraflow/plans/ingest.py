@@ -1,29 +1,36 @@
 """From inbox files to typed staging rows.
 
-A delivery flows: manifest (feed, glob) -> fingerprint and snapshot date ->
-CSV parse -> header names -> conformed records -> typed amounts.  Each step
-is a column or a per-file array expression, so everything up to the record
-explode runs per file without a shuffle.
+A delivery flows: manifest (feed, glob) -> fingerprint and snapshot date -> records ->
+header names -> conformed records -> typed amounts.  One file's records are spread over
+many tasks; what is known of a file as a whole is a row of its own.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moraflow import schemas as S
 from moraflow.operators.conform import column_positions, conformed_records, typed_measures, with_header_names
-from moraflow.sources.csv_text import csv_records, parse_reports
+from moraflow.sources.csv_text import Records, content_lines, parse_lines
 from moraflow.sources.inbox import manifest, with_snapshot_date
 
 
-def deliveries(
-    inbox: DataFrame, feeds: DataFrame, today, csv_only: bool = True, ledger: DataFrame | None = None
-) -> DataFrame:
-    """One row per manifest file with its identity, snapshot date, parse
-    result and header names (no records exploded yet).  With ``csv_only``
-    False, files not named .csv stay in the result with ``ok`` false.  Files
-    that ``ledger`` holds are flagged in ``_seen`` and not parsed."""
+@dataclass
+class Deliveries:
+    """``files``: one row per manifest file with its identity, snapshot date, whether it
+    is readable (``ok``), data records and header names.  ``records``: what they hold."""
+
+    files: DataFrame
+    records: Records
+
+
+def deliveries(inbox: DataFrame, feeds: DataFrame, today, csv_only: bool = True, ledger: DataFrame | None = None) -> Deliveries:
+    """Parse the manifest's files.  With ``csv_only`` False, files not named .csv stay in
+    the result with ``ok`` false.  Files that ``ledger`` holds are flagged in ``_seen`` and
+    not parsed."""
     files = with_snapshot_date(manifest(inbox, feeds), today).withColumns(
         {"hash_archivo": F.sha2(F.col("content"), 256), "es_csv": F.col("nombre_archivo").endswith(".csv")}
     )
@@ -32,32 +39,20 @@ def deliveries(
     if ledger is not None:
         key = ["empresa", "nombre_archivo", "hash_archivo"]
         files = files.join(ledger.select(*key).distinct().withColumn("_seen", F.lit(True)), key, "left")
-        files = files.withColumn("content", F.when(F.col("_seen").isNull(), F.col("content")))
-    # Parsing is CPU-bound per file.  A table of files can pack many of them
-    # into one split, so spread them over the cluster's cores first (an
-    # explicit count, which AQE keeps instead of coalescing it away).
-    files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
-    parsed = with_header_names(parse_reports(files)).withColumn("ok", F.col("ok") & F.col("es_csv"))
-    return parsed.withColumn("filas", (F.size("records") - 1).cast("long"))
-
-
-def records(parsed: DataFrame) -> DataFrame:
-    """Every record (header included) of every file that parses."""
-    return csv_records(parsed.drop("content"))
-
-
-def conformed(parsed: DataFrame) -> DataFrame:
-    """Data records of files that parse and whose header names do not
-    collide, in the 32-column text layout."""
-    ok = (
-        parsed.drop("content")
-        .withColumn("records", F.when(~F.col("colision"), F.col("records")))
-        .withColumn("_pos", column_positions())
-    )
-    return conformed_records(csv_records(ok))
+    pending = files.where("es_csv" if ledger is None else "es_csv and _seen is null")
+    records = parse_lines(content_lines(pending))
+    named = files.drop("content").join(records.files, "path", "left").withColumn("ok", F.coalesce("ok", F.lit(False)))
+    return Deliveries(with_header_names(named), records)
+
+
+def conformed(parsed: Deliveries) -> DataFrame:
+    """Data records of readable files whose header names do not collide, in the
+    32-column text layout, with their file's columns."""
+    files = parsed.files.where("ok and not colision").withColumn("_pos", column_positions())
+    return conformed_records(parsed.records.rows.select("path", "record_no", "fields").join(files, "path"))
 
 
-def typed(parsed: DataFrame) -> DataFrame:
+def typed(parsed: Deliveries) -> DataFrame:
     """Conformed records with typed amounts and ``valido``."""
     return typed_measures(conformed(parsed))
 

@@ -461,24 +461,24 @@ def file_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.fingerprint(T.inbox_files(spark, tables_dir))
 
 
-def _deliveries(spark: SparkSession, tables_dir: str, today=None) -> DataFrame:
+def _deliveries(spark: SparkSession, tables_dir: str, today=None) -> I.Deliveries:
     return I.deliveries(*_inbox(spark, tables_dir), _today(today))
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of every readable report file, fields as text."""
-    return I.records(_deliveries(spark, tables_dir)).select("path", "record_no", "fields")
+    return _deliveries(spark, tables_dir).records.readable()
 
 
 def source_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _deliveries(spark, tables_dir).where(F.col("ok")).select("path", "filas")
+    return _deliveries(spark, tables_dir).files.where("ok").select("path", "filas")
 
 
 def normalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw header field with its canonical staging name."""
     raw = (
         _deliveries(spark, tables_dir)
-        .where(F.col("ok"))
+        .files.where("ok")
         .select(F.explode("raw_header").alias("raw_header"))
         .distinct()
     )
@@ -486,7 +486,7 @@ def normalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _deliveries(spark, tables_dir).where(F.col("ok"))
+    d = _deliveries(spark, tables_dir).files.where("ok")
     return d.select("path", "colision", F.posexplode("columnas").alias("pos", "columna")).select(
         "path", (F.col("pos") + 1).cast("int").alias("posicion"), "columna", "colision"
     )

@@ -1,29 +1,35 @@
-"""Parsing delivered report bytes as headed CSV, entirely with Spark SQL
-expressions.
-
-One file is one row: its bytes are decoded, split into records by a regex
-that honours quoted fields (which may hold the delimiter, doubled quotes and
-line breaks), and each record is split into fields.  A file that cannot be
-decoded, holds text outside any record, or has a record whose field count
-differs from the header's yields no records; nothing else is affected, so a
-bad file never fails the job.  Work is per file and needs no shuffle; Spark
-spreads files over tasks.
+"""Report files as headed CSV, split into records and fields by Spark SQL expressions.
+
+A file is taken as its physical lines, in numbered blocks.  Whether a line break ends a
+record depends on all quotes before it, as quoted fields may hold line breaks.  So quotes
+are counted per block, and the blocks' counts, added up, tell each block whether it begins
+inside a quoted field and which record comes first.  Many tasks can then cut one file into
+records, and only records that span lines have to be put together.
+
+Lines come from delivered bytes (:func:`content_lines`), or straight from a folder
+(:func:`folder_lines`), where Spark reads the parts of a file side by side and files may
+have any size.
+
+A file that cannot be decoded, has an unclosed quote or text beside a quoted field, or
+has a record whose field count differs from the header's is unreadable as a whole.  A bad
+file never fails the job.
 """
 
 from __future__ import annotations
 
 import codecs
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# One record: runs of unquoted text, quoted sections (which may span
-# lines), and lone carriage returns; records end at CRLF or LF.
-_RECORD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n]++|\r(?!\n))++'
-# Everything that may lie between records: line ends and blank lines.
-_BETWEEN_RECORDS = r"^[\r\n]*$"
+from moraflow.config import materialize
+from moraflow.sources.inbox import plain_path
+
+# Lines of a delivered file that one task numbers.
+BLOCK_LINES = 1 << 14
 
 # Charsets that Spark decodes itself, by normalised name.
 _UTF8 = ("utf-8", "utf8")
@@ -50,18 +56,16 @@ def _decoded_elsewhere(content: pd.Series, encoding: pd.Series) -> pd.Series:
 
 
 def decoded_text(content: Column, encoding: Column) -> Column:
-    """The file's text, or NULL when its bytes are not valid in the feed's
-    encoding (or nobody knows the encoding).  A leading byte-order mark
-    is dropped."""
+    """The text, or NULL when its bytes are not valid in the feed's encoding
+    (or nobody knows the encoding)."""
     cs = _charset(encoding)
     raw_utf8 = content.cast("string")
-    text = (
+    return (
         F.when(cs.isin(*_UTF8) & F.is_valid_utf8(raw_utf8), raw_utf8)
         .when(cs.isin(*_ASCII) & F.is_valid_utf8(raw_utf8) & ~raw_utf8.rlike("[^\\x00-\\x7F]"), raw_utf8)
         .when(cs.isin(*_LATIN1), F.decode(content, "ISO-8859-1"))
         .when(~cs.isin(*_UTF8, *_ASCII, *_LATIN1), _decoded_elsewhere(F.when(~cs.isin(*_UTF8, *_ASCII, *_LATIN1), content), cs))
     )
-    return F.regexp_replace(text, "^\\x{FEFF}", "")
 
 
 def _regex_literal(delimiter: Column) -> Column:
@@ -86,53 +90,109 @@ def _unquote(token: Column) -> Column:
     )
 
 
-def parse_reports(files: DataFrame) -> DataFrame:
-    """Add to each file row: ``ok`` (the file parses), ``n_fields`` (header
-    width) and ``records`` (array of field arrays, header first).
-
-    ``files`` needs ``content``, ``delimitador`` and ``encoding``."""
-    d = F.coalesce(F.col("delimitador"), F.lit(","))
-    text = decoded_text(F.col("content"), F.col("encoding"))
-    with_text = files.withColumns({"_text": text, "_d": d, "_fre": field_regex(d)})
-    records = F.regexp_extract_all(F.col("_text"), F.lit(_RECORD), 0)
-    between_ok = F.regexp_replace(F.col("_text"), F.lit(_RECORD), F.lit("")).rlike(_BETWEEN_RECORDS)
-    tokenised = F.transform(
-        F.col("_records"),
-        lambda r: F.struct(
-            F.regexp_extract_all(F.concat(r, F.col("_d")), F.col("_fre"), 1).alias("tokens"),
-            (F.regexp_replace(F.concat(r, F.col("_d")), F.col("_fre"), F.lit("")) == "").alias("whole"),
-        ),
+def content_lines(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """The lines of files given by path, content, delimitador and encoding.  A file
+    that cannot be decoded has none.  A leading byte-order mark is dropped."""
+    text = F.regexp_replace(decoded_text(F.col("content"), F.col("encoding")), "^\\x{FEFF}", "")
+    lines = files.select("path", "delimitador", F.posexplode(F.split(text, "\n")).alias("nth", "line"))
+    return lines.select("path", "delimitador", F.floor(F.col("nth") / block_lines).alias("block"), F.col("nth").cast("long").alias("nth"), "line")
+
+
+def folder_lines(spark: SparkSession, folder: str, settings: DataFrame) -> DataFrame:
+    """The lines of files below ``folder``, read part by part, whatever their size.
+
+    ``settings`` (path, delimitador, encoding) names the files to take.  Their encoding
+    must keep line feeds as single bytes, which all but UTF-16 and UTF-32 do; those need
+    :func:`content_lines`.  The lines are written once, as a second reading might cut the
+    files elsewhere."""
+    read = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    # Spark gives this path encoded as in a URL, where a plus stands for itself.
+    path = plain_path(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
+    lines = read.select(
+        path.alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("nth"),
+        F.col("value").cast("binary").alias("bytes"),
+    )
+    known = settings.where(~_charset(F.col("encoding")).rlike("^utf[-_]?(16|32)")).select("path", "delimitador", "encoding")
+    text = decoded_text(F.col("bytes"), F.col("encoding"))
+    return materialize(lines.join(known, "path").select("path", "delimitador", "block", "nth", text.alias("line")), "report-lines")
+
+
+def _split_fields(record: Column, delimiter: Column) -> tuple[Column, Column]:
+    """A record's fields, and whether nothing of its text is left beside them."""
+    text, pattern = F.concat(record, delimiter), field_regex(delimiter)
+    fields = F.transform(F.regexp_extract_all(text, pattern, 1), _unquote)
+    return fields.alias("fields"), (F.regexp_replace(text, pattern, F.lit("")) == "").alias("whole")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block: whether it begins inside a quoted field (``inside`` 1), how many records
+    begin before it, and whether the file is sound: decoded, with all quotes closed."""
+    totals = lines.groupBy("path", "block").agg(
+        F.sum("own").alias("quotes"), F.max("outside").alias("outside"), F.max("within").alias("within"), F.bool_and(F.col("line").isNotNull()).alias("decoded")
     )
-    unquoted = F.transform(F.col("_tok"), lambda t: F.transform(t["tokens"], _unquote))
-    # The record array is computed in one projection and only referenced
-    # afterwards; no filter sits between it and the explode, so the
-    # optimizer never inlines (and repeats) the parse.
-    sizes = F.transform(F.col("_tok"), lambda t: F.size(t["tokens"]))
-    parsed = (
-        with_text.withColumn("_records", records)
-        .withColumn("_tok", tokenised)
-        .withColumn("_sizes", sizes)
-        .withColumn("n_fields", F.element_at(F.col("_sizes"), 1))
-        .withColumn(
-            "ok",
-            F.col("_text").isNotNull()
-            & between_ok
-            & (F.size("_tok") > 0)
-            & F.forall(F.col("_tok"), lambda t: t["whole"])
-            & (F.array_min("_sizes") == F.array_max("_sizes")),
-        )
-        .withColumn("records", F.when(F.col("ok"), unquoted))
+    file = Window.partitionBy("path")
+    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    known = totals.withColumn("inside", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+    begun = F.when(F.col("inside") == 0, F.col("outside")).otherwise(F.col("within"))
+    return known.select(
+        "path",
+        "block",
+        "inside",
+        F.coalesce(F.sum(begun).over(earlier), F.lit(0)).alias("earlier"),
+        ((F.sum("quotes").over(file) % 2 == 0) & F.bool_and("decoded").over(file)).alias("sound"),
     )
-    return parsed.drop("_text", "_d", "_fre", "_records", "_tok", "_sizes")
-
-
-def csv_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of each parsed file: ``record_no`` 0 is the
-    header, then 1, 2, ... in file order.  Files that do not parse have a
-    NULL record array and yield no rows."""
-    # The outer explode keeps Spark from inferring a size(records) > 0
-    # filter and pushing a second copy of the parse below the explode.
-    exploded = parsed.select("*", F.posexplode_outer("records").alias("record_no", "fields"))
-    return exploded.where(F.col("record_no").isNotNull()).drop("records").withColumn(
-        "record_no", F.col("record_no").cast("long")
+
+
+def _placed_lines(lines: DataFrame) -> DataFrame:
+    """Each line of a sound file with its record's number, and whether it is all of it."""
+    so_far = Window.partitionBy("path", "block").orderBy("nth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = ~F.col("line").isin("", "\r")
+    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
+    counted = lines.withColumn("own", F.coalesce(quotes, F.lit(0)).cast("long")).withColumn("quotes", F.sum("own").over(so_far))
+    # Records begun in the block up to here, if the block begins outside or within a
+    # quoted field.
+    odd = (F.col("quotes") - F.col("own")) % 2
+    counted = counted.withColumns({name: F.count_if(filled & (odd == k)).over(so_far) for k, name in enumerate(("outside", "within"))})
+    joined = counted.join(_blocks(counted), ["path", "block"]).where("sound")
+    begins = (F.col("quotes") - F.col("own") + F.col("inside")) % 2 == 0
+    ends = (F.col("quotes") + F.col("inside")) % 2 == 0
+    begun = F.when(F.col("inside") == 0, F.col("outside")).otherwise(F.col("within"))
+    return joined.where(~begins | filled).select(
+        "path", F.coalesce("delimitador", F.lit(",")).alias("delimiter"), "block", "nth", "line", (F.col("earlier") + begun - 1).alias("record_no"), (begins & ends).alias("single")
+    )
+
+
+@dataclass
+class Records:
+    """``rows``: path, record_no (0 for the header, then 1, 2, ... in file order) and
+    fields.  ``files``: per file with records whether it is readable (``ok``), its data
+    records (``filas``) and its ``raw_header``."""
+
+    rows: DataFrame
+    files: DataFrame
+
+    def readable(self) -> DataFrame:
+        return self.rows.select("path", "record_no", "fields").join(self.files.where("ok").select("path"), "path", "left_semi")
+
+
+def parse_lines(lines: DataFrame) -> Records:
+    """Records from lines: path, delimitador, block, nth (the order within the block) and
+    line (without its line feed; NULL if it could not be decoded)."""
+    placed = _placed_lines(lines)
+    record = F.when(F.col("single"), F.regexp_replace("line", "\r$", ""))
+    # Written once: the verdict on a file needs all of its records.
+    split = materialize(
+        placed.select("path", "delimiter", "record_no", "block", "nth", F.when(~F.col("single"), F.col("line")).alias("part"), *_split_fields(record, F.col("delimiter"))),
+        "report-records",
     )
+    columns = ["path", "record_no", "fields", "whole"]
+    parts = split.where(F.col("part").isNotNull()).groupBy("path", "delimiter", "record_no").agg(F.array_sort(F.collect_list(F.struct("block", "nth", "part"))).alias("parts"))
+    text = F.regexp_replace(F.array_join("parts.part", "\n"), "\r$", "")
+    spanning = parts.select("path", "record_no", *_split_fields(text, F.col("delimiter")))
+    rows = split.where(F.col("part").isNull()).select(*columns).unionByName(spanning)
+    size = F.size("fields")
+    verdicts = rows.groupBy("path").agg((F.bool_and("whole") & (F.min(size) == F.max(size))).alias("ok"), (F.count("*") - 1).alias("filas"))
+    header = rows.where("record_no = 0").select("path", F.col("fields").alias("raw_header"))
+    return Records(rows, verdicts.join(header, "path"))
