@@ -24,11 +24,13 @@ from moraflow.operators.dedupe import first_row_per_key as pick_first_row
 from moraflow.operators.slices import LOAD_ORDER, SLICE, slice_filter as select_slice, with_feed_order
 from moraflow.functions.headers import canonical_names
 from moraflow.plans import calendar as C
+from moraflow.plans import history as H
 from moraflow.plans import ingest as I
 from moraflow.plans import meta as M
 from moraflow.plans import pipeline as P
 from moraflow.plans import quality as Q
 from moraflow.plans import reports as R
+from moraflow.plans.links import linked_customers as link_customers
 from moraflow.plans.load import load_slices, merged_dimensions, natural_fact
 from moraflow.plans.model import DerivedStar
 from moraflow.plans.warehouse import MONTH, Warehouse
@@ -243,6 +245,27 @@ def officer_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("fecha_carga", "empresa", "numero_contrato", "oficial_credito_hash", *S.OFFICER_COLUMNS)
 
 
+def dimension_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load, the customer and contract attributes that it changed."""
+    return H.dimension_changes(derived_star(spark, tables_dir).ordered)
+
+
+def overdue_roll_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lender's overdue money from snapshot to snapshot, by cause."""
+    return H.overdue_roll_forward(derived_star(spark, tables_dir).fact)
+
+
+def vintage_arrears(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrears by month of sale as contracts age."""
+    star = derived_star(spark, tables_dir)
+    return H.vintage_arrears(star.fact, star.members("contrato"))
+
+
+def linked_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of customers with devices or phone numbers in common."""
+    return link_customers(T.staged_reports(spark, tables_dir))
+
+
 # -- the keyed star -----------------------------------------------------------
 
 
@@ -436,6 +459,11 @@ def ledger_staging_consistency(spark: SparkSession, tables_dir: str) -> DataFram
     return M.ledger_staging_consistency(T.loaded_files(spark, tables_dir), T.staged_reports(spark, tables_dir))
 
 
+def slice_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every replacement of a staging slice by the shared loader."""
+    return H.slice_revisions(T.run_events(spark, tables_dir))
+
+
 # -- the inbox ----------------------------------------------------------------
 
 
@@ -492,6 +520,16 @@ def dedupe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def contract_profile_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery, missing and unknown columns and changes of layout."""
+    sources = {"inbox": _inbox(spark, tables_dir), "archivo": (T.archived_files(spark, tables_dir), T.archived_feeds(spark, tables_dir))}
+    parsed = None
+    for origin, (files, feeds) in sources.items():
+        part = I.deliveries(files, feeds, None, csv_only=False).files.withColumn("origen", F.lit(origin))
+        parsed = part if parsed is None else parsed.unionByName(part)
+    return H.contract_profile(parsed)
+
+
 def conform_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.conformed(_deliveries(spark, tables_dir)).select("path", "record_no", *S.REPORT_COLUMNS)
 
@@ -529,16 +567,16 @@ def late_deliveries(spark: SparkSession, tables_dir: str, horas: float = 36) ->
 # -- load pipelines -----------------------------------------------------------
 
 
-def _pipeline(spark: SparkSession, tables_dir: str, star: bool = True) -> Warehouse:
-    """A fresh warehouse adopting the given staging history, ledger and run
-    log.  The given tables hold no star; ``star`` first builds it from the
-    staging history, so that new deliveries are merged into it."""
+def _pipeline(spark: SparkSession, tables_dir: str, star: bool = True, ledger: bool = True) -> Warehouse:
+    """A fresh warehouse adopting the given staging history, run log and, with
+    ``ledger``, the ledger.  The given tables hold no star; ``star`` first builds
+    it from the staging history, so that new deliveries are merged into it."""
     return P.new_warehouse(
         spark,
         fresh_dir(spark, "warehouse"),
         T.staged_reports(spark, tables_dir),
         T.feed_settings(spark, tables_dir),
-        T.loaded_files(spark, tables_dir),
+        T.loaded_files(spark, tables_dir) if ledger else spark.createDataFrame([], S.LEDGER_SCHEMA),
         T.job_runs(spark, tables_dir),
         star,
     )
@@ -564,6 +602,30 @@ def process_delivery(spark: SparkSession, tables_dir: str, path: str | None = No
     return P.load_deliveries(wh, inbox, T.feed_settings(spark, tables_dir), _today(today)).outcome
 
 
+def onboard_lenders(spark: SparkSession, tables_dir: str, today=None) -> DataFrame:
+    """Load the archive of new lenders into the existing star; returns every dimension
+    member with its attributes, and whether it was there before."""
+    wh = _pipeline(spark, tables_dir, ledger=False)
+    before = wh.read_dims()
+    P.load_deliveries(wh, T.archived_files(spark, tables_dir), T.archived_feeds(spark, tables_dir), _today(today))
+    members = None
+    for spec in D.ALL:
+        known = before[spec.name].select(spec.natural_key, F.lit(True).alias("_known"))
+        attributes = [F.col(c).cast("string") for c in D.dimension_columns(spec)[2:]]
+        part = (
+            wh.read_dims()[spec.name]
+            .join(known, spec.natural_key, "left")
+            .select(
+                F.lit("oficiales" if spec is D.OFFICERS else spec.name).alias("dimension"),
+                F.col(spec.natural_key).alias("clave"),
+                (F.array(*attributes) if attributes else F.array().cast("array<string>")).alias("atributos"),
+                F.col("_known").isNotNull().alias("existente"),
+            )
+        )
+        members = part if members is None else members.unionByName(part)
+    return members
+
+
 def stage_deliveries(spark: SparkSession, tables_dir: str, today=None) -> DataFrame:
     """Stage every pending delivery and return the whole staging table."""
     wh = _pipeline(spark, tables_dir, star=False)

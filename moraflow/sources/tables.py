@@ -44,3 +44,18 @@ def job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inbox as delivered, one row per file with its raw bytes."""
     return _conform(read_table(spark, tables_dir, "inbox_files"), S.INBOX_SCHEMA)
+
+
+def archived_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past deliveries of lenders being taken over, one row per file."""
+    return _conform(read_table(spark, tables_dir, "archived_files"), S.INBOX_SCHEMA)
+
+
+def archived_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the lenders being taken over name and encode their files."""
+    return _conform(read_table(spark, tables_dir, "archived_feeds"), S.FEED_SCHEMA)
+
+
+def run_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of a shared loader's runs, in order of arrival."""
+    return read_table(spark, tables_dir, "run_events").withColumn("event_time", F.col("event_time").cast("timestamp"))

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["staged_reports", "feed_settings", "loaded_files", "job_runs", "inbox_files"]
+TABLES = ["staged_reports", "feed_settings", "loaded_files", "job_runs", "inbox_files", "run_events"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
