@@ -23,6 +23,7 @@ from moraflow.operators import dimensions as D
 from moraflow.operators.dedupe import first_row_per_key as pick_first_row
 from moraflow.operators.slices import LOAD_ORDER, SLICE, slice_filter as select_slice, with_feed_order
 from moraflow.functions.headers import canonical_names
+from moraflow.plans import archive as A
 from moraflow.plans import calendar as C
 from moraflow.plans import history as H
 from moraflow.plans import ingest as I
@@ -273,10 +274,9 @@ def _rebuilt(spark: SparkSession, tables_dir: str) -> Warehouse:
     """Rebuild the star from staging into a fresh warehouse folder."""
     wh = Warehouse(spark, fresh_dir(spark, "rebuild"))
     outcome = load_slices(wh, T.staged_reports(spark, tables_dir), T.feed_settings(spark, tables_dir))
-    skipped = outcome.deliveries.where(F.col("status") == S.FAILED).drop("_delivery")
-    skipped.write.mode("errorifexists").parquet(f"{wh.root}/meta/skipped_slices")
-    for r in spark.read.parquet(f"{wh.root}/meta/skipped_slices").collect():
-        log.warning("slice %s %s skipped: %s", r["empresa"], r["fecha_carga"], r["motivo"])
+    skipped = outcome.deliveries.where(F.col("status") == S.FAILED).count()
+    if skipped:
+        log.warning("%d slices cannot load into the star", skipped)
     return wh
 
 
@@ -436,6 +436,15 @@ def monthly_partition_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts.groupBy(MONTH, "fecha_carga", "empresa").agg(F.count(F.lit(1)).alias("filas"))
 
 
+def archive_old_months(spark: SparkSession, tables_dir: str, desde="2026-06-01") -> DataFrame:
+    """Archive the months before that of ``desde`` and report where all rows are."""
+    wh = Warehouse(spark, fresh_dir(spark, "archive"))
+    wh.write_staging(T.staged_reports(spark, tables_dir))
+    load_slices(wh, wh.read_staging(), T.feed_settings(spark, tables_dir))
+    A.archive_months(wh, dt.date.fromisoformat(str(desde)))
+    return A.whereabouts(wh)
+
+
 # -- run log and ledger -------------------------------------------------------
 
 

@@ -5,6 +5,7 @@
     <root>/staging/mes=YYYYMM/fecha_carga=YYYY-MM-DD/empresa=XXX/   typed staging
     <root>/core/v=<n>-<attempt>/dim_<name>/                        one version of each dimension
     <root>/core/fact/mes=.../fecha_carga=.../empresa_key=.../       snapshot fact
+    <root>/archive/<table>-<attempt>/mes=.../ , <root>/archive/published/   archived months and their list
     <root>/core/published/                                         append-only list of published versions
     <root>/meta/job_runs/ , <root>/meta/archivo_procesado/          run log and ledger (append-only)
 
@@ -106,6 +107,7 @@ class Warehouse:
         self._version: int | None = None
         self._folder: str | None = None
         self._version_read = False
+        self._archived: dict[str, list[str]] | None = None
 
     # -- paths -----------------------------------------------------------
     @property
@@ -131,7 +133,7 @@ class Warehouse:
             .option("basePath", self.staging_path)
             .parquet(self.staging_path)
         )
-        return df.select(*S.STAGING_COLUMNS)
+        return df.where(~F.col(MONTH).isin(self.archived_months("staging"))).select(*S.STAGING_COLUMNS)
 
     def write_staging(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Write staged rows, replacing exactly the slices present in
@@ -154,6 +156,29 @@ class Warehouse:
         for empresa, fecha in empty:
             no_rows.write.mode("overwrite").parquet(_slice_path(self.staging_path, fecha, "empresa", empresa))
 
+    # -- archive -----------------------------------------------------------
+    @property
+    def archive_path(self) -> str:
+        return f"{self.root}/archive"
+
+    def archive_list(self) -> DataFrame:
+        """Which months of which table are archived, and in which folder."""
+        return parquet_or_empty(self.spark, "tabla string, mes string, carpeta string", f"{self.archive_path}/published")
+
+    def archived_months(self, table: str = "staging") -> list[str]:
+        """Months that are in the archive and no longer in the live table."""
+        if self._archived is None:
+            self._archived = {"staging": [], "fact": []}
+            for r in self.archive_list().select("tabla", "mes").distinct().collect():
+                self._archived[r["tabla"]].append(r["mes"])
+        return self._archived[table]
+
+    def publish_archive(self, months: DataFrame) -> None:
+        """Move months (tabla, mes, carpeta) from the live tables to the archive, all at
+        once: readers follow this list, which grows by one file."""
+        months.coalesce(1).write.mode("append").parquet(f"{self.archive_path}/published")
+        self._archived = None
+
     # -- star ------------------------------------------------------------
     def published_version(self) -> int | None:
         if not self._version_read:
@@ -183,7 +208,8 @@ class Warehouse:
     def read_fact(self) -> DataFrame | None:
         if self.published_version() is None:
             return None
-        return parquet_or_empty(self.spark, _fact_read_schema(), self.fact_path).select(*S.FACT_COLUMNS)
+        fact = parquet_or_empty(self.spark, _fact_read_schema(), self.fact_path)
+        return fact.where(~F.col(MONTH).isin(self.archived_months("fact"))).select(*S.FACT_COLUMNS)
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once as a work table below the warehouse root and
