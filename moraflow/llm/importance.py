@@ -32,6 +32,8 @@ from moraflow.sources.tables import read_table
 BUCKET_BITS = 16
 #: Share of the raw texts that the sample keeps.
 SHARE = 0.75
+#: Labelled documents that the model of the target learns from.
+MAX_TARGET = 20_000
 #: How strongly importance outweighs chance.
 SHARPNESS = 300.0
 _U = np.uint64
@@ -121,8 +123,15 @@ def resample(documents: DataFrame, target: DataFrame, share: float = SHARE, seed
     return drawn.withColumn("kept", F.col("draw") >= F.lit(least))
 
 
+def good_documents(documents: DataFrame, labels: DataFrame, most: int = MAX_TARGET) -> DataFrame:
+    """About ``most`` documents labelled good and not toxic, picked by the hash of their
+    id.  Their ids are few enough to be sent to every task, so no text is shuffled."""
+    good = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, most / max(good.count(), 1)))
+    return documents.join(F.broadcast(good.where(share)), "doc_id", "left_semi")
+
+
 def document_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resample all documents towards those labelled good and not toxic."""
     documents = read_table(spark, tables_dir, "documents")
-    good = read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    return resample(documents, documents.join(good, "doc_id", "left_semi"))
+    return resample(documents, good_documents(documents, read_table(spark, tables_dir, "labels")))
