@@ -1,14 +1,16 @@
 """Find documents that give benchmark passages away, also reworded ones.
 
 1. Word weights: inverse document frequencies over the whole corpus.
-2. Candidates: every document is read in overlapping windows that grow with the
-   items' lengths.  An index from words to items gives the windows that hold enough
-   of an item's most telling words, its answer.  The checks below ask for these
-   words anyway, so no copy is lost here, whatever text surrounds it.
-3. Checks: item and window must share a long common subsequence of words.
-4. A latent space: a randomised singular value decomposition of the benchmark's
-   TF-IDF passages, with the products taken where the passages lie.  It tells how
-   near a passage found is to its item, and decides nothing.
+2. A latent space: a randomised singular value decomposition of the passages' TF-IDF
+   matrix, with the products taken where the passages lie.  There is one space for every
+   ``ITEMS_A_SPACE`` items, so that it tells them apart however many there are.
+3. Candidates: every document is read in overlapping windows that grow with the
+   items' lengths.  Items are candidates for the windows near them in the latent space.
+   Words that no item has don't count there, so text in other languages around a copy
+   does no harm.  Beside that, an index from words to items gives the windows that hold
+   most of an item's telling words.
+4. Checks: item and window must share a long common subsequence of words, and some of
+   the item's telling words, its answer.
 
 The benchmark is searched for in blocks of items, each in one pass over the
 documents, so what a task holds is bounded however large the benchmark is.
@@ -22,7 +24,7 @@ Extra columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,13 +37,15 @@ from moraflow.sources.tables import read_table
 
 BUCKET_BITS = 16
 RANK, EXTRA = 96, 16
-#: Share of an item's telling words, and of all its words in order, that must be
+#: Cosine from which a window is a candidate.
+MIN_COSINE = 0.6
+#: Share of all of an item's words in order, and of its telling words, that must be
 #: found.  Items of fewer than ``SHORT`` words must be found whole.
-MIN_SHARE = 0.6
+MIN_SHARE, MIN_ANSWER = 0.6, 0.3
 SHORT = 8
 #: A match may be longer than its item by this factor.
 STRETCH = 1.25
-ITEMS_AT_ONCE = 2048
+ITEMS_AT_ONCE, ITEMS_A_SPACE = 2048, 256
 #: Pairs of windows and items that are counted at a time.
 PAIRS_AT_ONCE = 1 << 20
 _U = np.uint64
@@ -82,68 +86,40 @@ def word_weights(documents: DataFrame) -> np.ndarray:
     return (1 + np.log((n[_N] + 1) / (n[:_N] + 1))).astype(np.float32)
 
 
-def _item_rows(batch: pa.RecordBatch, weights: np.ndarray) -> Iterator[np.ndarray]:
-    """Unit TF-IDF rows of benchmark passages, some at a time."""
+def _item_rows(batch: pa.RecordBatch, weights: np.ndarray, used: np.ndarray) -> Iterator[np.ndarray]:
+    """Unit TF-IDF rows of benchmark passages over the buckets ``used``, some at a time."""
     for block in X.blocks(batch["text"], 1 << 15):
         hashes, text = _words(block)
-        rows = np.zeros((len(block), _N), np.float32)
-        np.add.at(rows, (text, _buckets(hashes)), 1)
-        rows *= weights
+        rows = np.zeros((len(block), len(used)), np.float32)
+        np.add.at(rows, (text, np.searchsorted(used, _buckets(hashes))), 1)
+        rows *= weights[used]
         yield rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def latent_space(items: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Buckets x rank: the leading right singular vectors of the items' TF-IDF
-    matrix A.  A random sketch is multiplied by A'A, made orthogonal, and the
-    small matrix that A'A becomes on it is solved."""
-    width = rank + EXTRA
-    start = np.random.default_rng(7).standard_normal((_N, width)).astype(np.float32)
+def latent_space(items: DataFrame, weights: np.ndarray, used: np.ndarray, rank: int = RANK) -> np.ndarray:
+    """Buckets ``used`` x rank: the leading right singular vectors of the items' TF-IDF
+    matrix A.  A random sketch is multiplied by A'A, made orthogonal, and the small matrix
+    that A'A becomes on it is solved."""
+    width = min(rank + EXTRA, len(used))
+    start = np.random.default_rng(7).standard_normal((len(used), width)).astype(np.float32)
 
-    def multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((_N, width), np.float32)
-        for batch in batches:
-            for rows in _item_rows(batch, weights):
-                used = np.flatnonzero(rows.any(axis=0))
-                total[used] += rows[:, used].T @ (rows[:, used] @ start[used])
-        used = np.flatnonzero(total.any(axis=1))
-        vectors = pa.FixedSizeListArray.from_arrays(pa.array(total[used].ravel()), width).cast(pa.list_(pa.float32()))
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), vectors], names=["bucket", "vector"])
-
-    def added(table: pa.Table) -> pa.Table:
-        vectors = np.concatenate([c.flatten().to_numpy() for c in table["vector"].chunks]).reshape(-1, width).sum(axis=0)
-        return pa.table({"bucket": table["bucket"][:1], "vector": pa.array([vectors.astype(np.float32)], pa.list_(pa.float32()))})
-
-    parts = items.select("text").mapInArrow(multiplied, "bucket int, vector array<float>")
-    if parts.rdd.getNumPartitions() > 1:
-        parts = parts.groupBy("bucket").applyInArrow(added, "bucket int, vector array<float>")
-    found = parts.toArrow().combine_chunks()
-    if not len(found):
-        return np.zeros((_N, 1), np.float32)
-    bucket = found["bucket"].to_numpy()
-    basis = np.linalg.qr(np.array(found["vector"].to_pylist(), np.float32))[0]
-    sketch = np.zeros((_N, basis.shape[1]), np.float32)
-    sketch[bucket] = basis
-
-    def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((sketch.shape[1],) * 2)
-        for batch in batches:
-            for rows in _item_rows(batch, weights):
-                used = np.flatnonzero(rows.any(axis=0))
-                on_basis = rows[:, used] @ sketch[used]
-                total += on_basis.T @ on_basis
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size, dtype=np.int32)), pa.array(total.ravel())], names=["cell", "v"])
-
-    cells = items.select("text").mapInArrow(small, "cell int, v double").groupBy("cell").agg(F.sum("v").alias("v")).orderBy("cell").toArrow()
-    values, vectors = np.linalg.eigh(cells["v"].to_numpy().reshape(sketch.shape[1], -1))
-    kept = [k for k in np.argsort(-values)[:rank] if values[k] > 1e-6 * values.max()]
-    sketch[bucket] = 0
-    return _placed(bucket, basis @ vectors[:, kept].astype(np.float32))
+    def summed(product: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+        """Add up a product over all items; its rows are few, as items come in blocks."""
 
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape, np.float32)
+            for batch in batches:
+                for rows in _item_rows(batch, weights, used):
+                    total += product(rows)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
+
+        parts = items.select("text").mapInArrow(run, "total binary").toArrow()["total"]
+        return sum((np.frombuffer(p.as_py(), np.float32).reshape(shape) for p in parts), np.zeros(shape, np.float32))
 
-def _placed(bucket: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    space = np.zeros((_N, rows.shape[1]), np.float32)
-    space[bucket] = rows
-    return space
+    basis = np.linalg.qr(summed(lambda rows: rows.T @ (rows @ start), start.shape))[0]
+    values, vectors = np.linalg.eigh(summed(lambda rows: (rows @ basis).T @ (rows @ basis), (basis.shape[1],) * 2))
+    kept = [k for k in np.argsort(-values)[:rank] if values[k] > 1e-6 * values.max()]
+    return basis @ vectors[:, kept].astype(np.float32)
 
 
 @dataclass
@@ -184,13 +160,12 @@ def _stretch(item: list[int]) -> int:
     return int(STRETCH * len(item)) + 1
 
 
-def prepare(items: list[tuple[int, str]], weights: np.ndarray, space: np.ndarray) -> Items:
+def prepare(items: list[tuple[int, str]], weights: np.ndarray, used: np.ndarray, space: np.ndarray) -> Items:
     """Latent vectors, words and telling words: the third with the largest
-    weights.  Only word buckets of the latent space are kept."""
-    used = np.flatnonzero(space.any(axis=1))
+    weights.  ``space`` has a row for each word bucket in ``used``."""
     place = np.full(_N, -1, np.int32)
     place[used] = np.arange(len(used))
-    compact = space[used] * weights[used, None]
+    compact = space * weights[used, None]
     latent, words, telling = [], [], []
     for _, text in items:
         hashes = np.concatenate([np.zeros(0, _U), *(_words(b)[0] for b in X.blocks(pa.array([text], pa.string())))])
@@ -238,8 +213,11 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
 
 def _matches(item: list[int], telling: set[int], around: list[int]) -> tuple[float, float, int]:
     """Shares of the telling words and of the common subsequence in the best
-    stretch of ``around`` that is little longer than the item, and its start."""
+    stretch of ``around`` that is little longer than the item, and its start.
+    Without enough telling words, the sequence is not looked for."""
     answer = len(telling.intersection(around)) / max(len(telling), 1)
+    if answer < MIN_ANSWER:
+        return answer, 0.0, 0
     length, best, start = _stretch(item), 0, 0
     step = max(1, length - len(item))
     for k in range(0, max(1, len(around) - length + step), step):
@@ -282,13 +260,39 @@ def _candidates(hashes: np.ndarray, text: np.ndarray, first_word: np.ndarray, it
             yield from zip(t.tolist(), item.tolist(), begin.tolist(), np.minimum(begin + 2 * part.chunk, ends[t]).tolist())
 
 
+def _similar(hashes: np.ndarray, text: np.ndarray, first_word: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, begin, end) of each window of words near an item in the latent
+    space."""
+    row = items.place[_buckets(hashes)]
+    at = np.flatnonzero(row >= 0)
+    if not len(at):
+        return
+    sums, t, ends = items.space[row[at]], text[at], np.append(first_word[1:], len(hashes))
+    nth, size = at - first_word[t], 1
+    for part in sorted(items.postings, key=lambda part: part.chunk):
+        asked = np.unique(part.items)
+        # Chunk sizes are powers of two, so larger chunks are made of smaller ones.
+        nth, size = nth // (part.chunk // size), part.chunk
+        opens = np.flatnonzero((np.diff(t, prepend=-1) != 0) | (np.diff(nth, prepend=-1) != 0))
+        sums, t, nth = np.add.reduceat(sums, opens, axis=0), t[opens], nth[opens]
+        # A window is a chunk and the next one of the same text.
+        follows = np.flatnonzero((t[1:] == t[:-1]) & (nth[1:] == nth[:-1] + 1))
+        windows = sums.copy()
+        windows[follows] += sums[follows + 1]
+        windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
+        window, item = np.nonzero(windows @ items.latent[asked].T >= MIN_COSINE)
+        begin = first_word[t[window]] + nth[window] * part.chunk
+        yield from zip(t[window].tolist(), asked[item].tolist(), begin.tolist(), np.minimum(begin + 2 * part.chunk, ends[t[window]]).tolist())
+
+
 def leaks_in(block: X.Block, items: Items) -> Iterator[tuple[int, int, float, float, float]]:
     """(text, item, cosine, answer share, sequence share) of each pair found."""
     hashes, text = _words(block)
     if not len(hashes) or not len(items.vocabulary):
         return
     best: dict[tuple[int, int], tuple[float, float, int]] = {}
-    for t, i, begin, end in _candidates(hashes, text, np.searchsorted(text, np.arange(len(block))), items):
+    first_word = np.searchsorted(text, np.arange(len(block)))
+    for t, i, begin, end in {*_similar(hashes, text, first_word, items), *_candidates(hashes, text, first_word, items)}:
         answer, sequence, start = _matches(items.words[i], items.telling[i], hashes[begin:end].tolist())
         if sequence >= _share(items.words[i]):
             best[t, i] = max(best.get((t, i), (0.0, 0.0, 0)), (sequence, answer, begin + start))
@@ -297,19 +301,29 @@ def leaks_in(block: X.Block, items: Items) -> Iterator[tuple[int, int, float, fl
         yield t, i, float(_latent(passage, items.place, items.space) @ items.latent[i]), answer, sequence
 
 
-def _item_blocks(documents: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
+def _prepared(spark: SparkSession, held: list[tuple[int, str]], weights: np.ndarray) -> list[Items]:
+    made = []
+    for k in range(0, len(held), ITEMS_A_SPACE):
+        part = held[k : k + ITEMS_A_SPACE]
+        used = np.unique(np.concatenate([_buckets(_words(b)[0]) for _, text in part for b in X.blocks(pa.array([text], pa.string()))]))
+        if len(used):
+            space = latent_space(spark.createDataFrame(part, "item_id long, text string"), weights, used)
+            made.append(prepare(part, weights, used, space))
+    return made
+
+
+def _item_blocks(documents: DataFrame, benchmark: DataFrame) -> Iterator[list[Items]]:
     """The benchmark in blocks of bounded size, ordered by id."""
     items = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
     weights = word_weights(documents)
-    space = latent_space(items, weights)
     held: list[tuple[int, str]] = []
     for row in items.orderBy("item_id", "text").toLocalIterator():
         held.append((row["item_id"], row["text"]))
         if len(held) == ITEMS_AT_ONCE:
-            yield prepare(held, weights, space)
+            yield _prepared(documents.sparkSession, held, weights)
             held = []
     if held:
-        yield prepare(held, weights, space)
+        yield _prepared(documents.sparkSession, held, weights)
 
 
 def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -324,11 +338,11 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in X.blocks(batch["text"], X.BLOCK_BYTES // 2):
-                    hits = list(leaks_in(block, shared.value))
+                    hits = [(t, items.ids[i], *scores) for items in shared.value for t, i, *scores in leaks_in(block, items)]
                     text, item, *scores = zip(*hits) if hits else ((),) * 5
                     ids = batch["doc_id"].take(pa.array([block.first_row + t for t in text], pa.int64()))
                     yield pa.RecordBatch.from_arrays(
-                        [ids, pa.array([shared.value.ids[i] for i in item], pa.int64()), *(pa.array(s, pa.float64()) for s in scores)],
+                        [ids, pa.array(item, pa.int64()), *(pa.array(s, pa.float64()) for s in scores)],
                         names=["doc_id", "item_id", "cosine", "answer_share", "sequence_share"],
                     )
 
@@ -346,7 +360,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 clean = np.ones(len(batch), bool)
                 for block in X.blocks(batch["text"], X.BLOCK_BYTES // 2):
-                    clean[[block.first_row + hit[0] for hit in leaks_in(block, shared.value)]] = False
+                    clean[[block.first_row + hit[0] for items in shared.value for hit in leaks_in(block, items)]] = False
                 yield batch.filter(pa.array(clean))
 
         kept = kept.mapInArrow(run, documents.schema)
