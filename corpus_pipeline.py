@@ -3,6 +3,10 @@
 Each stage works on the whole output of the one before, which is written as
 Parquet in between.  A stage takes (spark, docs, tables_dir) and returns a
 DataFrame; all but the last return the columns of ``documents``.
+
+Every stage works on rows, not ids: rows without an id, and rows that share one, are
+documents of their own.  NULL and empty texts count as texts without words.  An empty
+table stays empty.  Further columns are carried along, whatever they are called.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 
 from moraflow.config import materialize
 from moraflow.llm import benchmark_leaks, byte_pairs, near_copies, quality_rules, repeats
+from moraflow.llm.texts import unused_name
 from moraflow.sources.tables import read_table
 
 
@@ -22,11 +27,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
-    Rows that share an id stay or go together."""
-    groups = near_copies.near_copy_groups(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """Keep one document of each group of near copies: the one with the smallest id, or
+    any of those without one if no document of the group has an id."""
+    row = unused_name("_row", docs.columns)
+    # Written with the rows' numbers, which another reading could deal out differently.
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_copies.near_copy_groups(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.isnull("doc_id"), "doc_id", row)
+    kept = groups.join(rows.select("doc_id", row), row).groupBy("component_id").agg(F.min_by(row, order).alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -172,7 +172,8 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
 
 def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
     """The documents with ``ids`` array<int>, the tokens of their texts, and
-    ``decoded``, the text that these ids stand for."""
+    ``decoded``, the text that these ids stand for.  Columns that the documents have
+    under these names give way."""
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

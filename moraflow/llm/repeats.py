@@ -325,30 +325,31 @@ def _kept(text: bytes, ranges: list[dict] | None) -> tuple[bytes, int, int]:
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), runs
 
 
-def _with_ranges(documents: DataFrame) -> DataFrame:
-    """The documents with a column ``_repeated`` of their repeated ranges; no
-    other column is added, whatever the documents' own are called."""
+def _with_ranges(documents: DataFrame, name: str) -> DataFrame:
+    """The documents with a column ``name`` of their repeated ranges."""
     keyed = _keyed(documents.select("doc_id", "text"))
-    found = repeated_ranges(keyed).select(F.struct("doc", "tag").alias("_place"), F.col("ranges").alias("_repeated"))
+    at = X.unused_name("_place", [*documents.columns, name])
+    found = repeated_ranges(keyed).select(F.struct("doc", "tag").alias(at), F.col("ranges").alias(name))
     place = F.struct(*(c.alias(n) for n, c in _place_columns().items()))
-    return documents.withColumn("_place", place).join(found, "_place", "left").drop("_place")
+    return documents.withColumn(at, place).join(found, at, "left").drop(at)
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """The documents with repeated passages cut out of their texts.  Characters
     of which only some bytes were repeated go as a whole."""
     columns = documents.columns
+    name = X.unused_name("_repeated", columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
                 t if not r else _kept(t.encode(), r)[0].decode(errors="ignore")
-                for t, r in zip(batch["text"].to_pylist(), batch["_repeated"].to_pylist())
+                for t, r in zip(batch["text"].to_pylist(), batch[name].to_pylist())
             ]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in columns], names=columns)
 
-    rows = _with_ranges(documents.withColumn("text", F.col("text").cast("string")))
-    return rows.select(*columns, "_repeated").mapInArrow(run, documents.schema)
+    rows = _with_ranges(documents.withColumn("text", F.col("text").cast("string")), name)
+    return rows.select(*columns, name).mapInArrow(run, documents.schema)
 
 
 def removal_digests(documents: DataFrame) -> DataFrame:
@@ -367,7 +368,7 @@ def removal_digests(documents: DataFrame) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
             )
 
-    return _with_ranges(documents.select("doc_id", "text")).select(F.col("doc_id").cast("long").alias("doc_id"), "text", "_repeated").mapInArrow(
+    return _with_ranges(documents.select("doc_id", "text"), "_repeated").select(F.col("doc_id").cast("long").alias("doc_id"), "text", "_repeated").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
 

@@ -8,7 +8,7 @@ never inside one: a text longer than the block size is a block of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -159,3 +159,11 @@ def per_text_sums(values: np.ndarray, block: Block) -> np.ndarray:
     """Sum one value per byte over each text."""
     sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
     return sums[block.ends] - sums[block.starts]
+
+
+def unused_name(name: str, columns: Iterable[str]) -> str:
+    """``name``, with as many underscores in front as make it unlike all ``columns``."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
