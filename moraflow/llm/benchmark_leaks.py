@@ -48,6 +48,8 @@ STRETCH = 1.25
 ITEMS_AT_ONCE, ITEMS_A_SPACE = 2048, 256
 #: Pairs of windows and items that are counted at a time.
 PAIRS_AT_ONCE = 1 << 20
+#: Chunks of words whose vectors are held at a time.
+CHUNKS_AT_ONCE = 256
 _U = np.uint64
 _N = 1 << BUCKET_BITS
 
@@ -260,6 +262,11 @@ def _candidates(hashes: np.ndarray, text: np.ndarray, first_word: np.ndarray, it
             yield from zip(t.tolist(), item.tolist(), begin.tolist(), np.minimum(begin + 2 * part.chunk, ends[t]).tolist())
 
 
+def _turns(text: np.ndarray, nth: np.ndarray) -> np.ndarray:
+    """Where another text or chunk begins."""
+    return np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(nth, prepend=-1) != 0))
+
+
 def _similar(hashes: np.ndarray, text: np.ndarray, first_word: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
     """(text, item, begin, end) of each window of words near an item in the latent
     space."""
@@ -267,13 +274,20 @@ def _similar(hashes: np.ndarray, text: np.ndarray, first_word: np.ndarray, items
     at = np.flatnonzero(row >= 0)
     if not len(at):
         return
-    sums, t, ends = items.space[row[at]], text[at], np.append(first_word[1:], len(hashes))
-    nth, size = at - first_word[t], 1
-    for part in sorted(items.postings, key=lambda part: part.chunk):
+    t, ends, parts = text[at], np.append(first_word[1:], len(hashes)), sorted(items.postings, key=lambda part: part.chunk)
+    size = parts[0].chunk
+    nth = (at - first_word[t]) // size
+    opens = _turns(t, nth)
+    # Word vectors are added up some chunks at a time, as a text may be very long.
+    cuts = [*range(0, len(opens), CHUNKS_AT_ONCE), len(opens)]
+    stops = np.append(opens, len(at))
+    sums = np.concatenate([np.add.reduceat(items.space[row[at[stops[a] : stops[b]]]], opens[a:b] - opens[a], axis=0) for a, b in zip(cuts, cuts[1:])])
+    t, nth = t[opens], nth[opens]
+    for part in parts:
         asked = np.unique(part.items)
         # Chunk sizes are powers of two, so larger chunks are made of smaller ones.
         nth, size = nth // (part.chunk // size), part.chunk
-        opens = np.flatnonzero((np.diff(t, prepend=-1) != 0) | (np.diff(nth, prepend=-1) != 0))
+        opens = _turns(t, nth)
         sums, t, nth = np.add.reduceat(sums, opens, axis=0), t[opens], nth[opens]
         # A window is a chunk and the next one of the same text.
         follows = np.flatnonzero((t[1:] == t[:-1]) & (nth[1:] == nth[:-1] + 1))
