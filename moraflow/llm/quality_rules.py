@@ -55,9 +55,9 @@ def statistics(block: X.Block) -> dict[str, np.ndarray]:
     # A line counts if it holds a word; equal lines of one text hash alike.
     word_bytes = np.concatenate([[0], np.cumsum(in_word)])
     full = word_bytes[lines.ends] > word_bytes[lines.starts]
-    line_keys = X.hash_ranges(sums, lines.starts[full], lines.ends[full])
+    line_keys = X.sure_hashes(data, sums, lines.starts[full], lines.ends[full])
     again = _repeats(line_keys, lines.text[full])[1]
-    h = X.hash_ranges(sums, words.starts, words.ends)
+    h = X.sure_hashes(data, sums, words.starts, words.ends)
     covered = np.zeros(len(h), bool)
     if len(h) >= 3:
         triple = X.mix(h[:-2] + h[1:-1] * _U(3) + h[2:] * _U(7))

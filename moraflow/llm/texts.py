@@ -28,6 +28,8 @@ WHITE[[9, 10, 11, 12, 13, 32]] = True
 LETTER = np.zeros(256, bool)
 LETTER[48:58] = LETTER[65:91] = LETTER[97:123] = LETTER[128:] = True
 _powers: dict[str, np.ndarray] = {}
+#: A prime and a base for second hashes, whose sums wrap at the prime.
+_PRIME, _PRIME_BASE = (1 << 31) - 1, 1_103_515_245
 
 
 @dataclass
@@ -155,6 +157,29 @@ def hash_ranges(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(h)
 
 
+def _prime_power(base: int, n: int, name: str) -> np.ndarray:
+    """base ** 0 .. base ** n modulo the prime, kept for the next block."""
+    have = _powers.get(name, np.ones(1, np.int64))
+    while len(have) <= n:
+        have = np.concatenate([have, have * pow(base, len(have), _PRIME) % _PRIME])
+    if n <= 2 * BLOCK_BYTES:
+        _powers[name] = have
+    return have[: n + 1]
+
+
+def sure_hashes(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges that also tell long repetitive patterns apart.  Sums that
+    wrap at 2 ** 64 are equal for some of these whatever the base, so a second
+    sum, modulo a prime, is mixed in.  ``sums`` are the ``prefix_sums`` of ``data``."""
+    codes = (_CODES >> _U(33)).astype(np.int64)[data]
+    codes *= _prime_power(_PRIME_BASE, len(data), "prime up")[:-1]
+    codes %= _PRIME
+    running = np.concatenate([[0], np.cumsum(codes)])
+    second = (running[ends] - running[starts]) % _PRIME
+    second *= _prime_power(pow(_PRIME_BASE, -1, _PRIME), len(data), "prime down")[starts]
+    return mix(hash_ranges(sums, starts, ends) + (second % _PRIME).astype(_U))
+
+
 def per_text_sums(values: np.ndarray, block: Block) -> np.ndarray:
     """Sum one value per byte over each text."""
     sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])

@@ -5,11 +5,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from moraflow.llm import byte_pairs, chats, near_copies, piece_counts, quality_rules, repeats, suffixes
+from moraflow.llm import texts as X
 from moraflow.llm.url_filters import host_and_path, match_rules
 
 WORDS = ["the", "thing", "été", "of", "anan", "xyz", "a", "Über", "--"]
@@ -233,3 +235,14 @@ def test_chats_drop_snapshots_and_equal_logs(spark):
     assert set(found) == {2, 4, 5, None}
     assert found[2]["n_equal"] == 2 and found[5]["n_turns"] == 1
     assert found[2]["chat"] == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello <im_end><|im_end|>\n"
+
+
+def test_long_patterns_are_not_taken_for_repeated_lines():
+    """Lines of bits by the parity of their place, made up so that sums modulo 2 ** 64 are equal."""
+    pattern = "".join("ab"[k.bit_count() % 2] for k in range(4096))
+    opposite = pattern.translate(str.maketrans("ab", "ba"))
+    column = pa.array([f"{pattern}\n{opposite}", f"{pattern}\n{pattern}", "", None, f"x {pattern} y\n{opposite} {pattern} y"])
+    counts = [quality_rules.statistics(b) for b in X.blocks(column)]
+    assert np.concatenate([c["n_dup_lines"] for c in counts]).tolist() == [0, 1, 0, 0, 0]
+    words = " ".join([pattern, "b", "c", opposite, "b", "c"])
+    assert quality_rules.statistics(next(X.blocks(pa.array([words]))))["n_repeat_words"].tolist() == [0]
