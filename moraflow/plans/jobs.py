@@ -25,6 +25,7 @@ from moraflow.operators.slices import LOAD_ORDER, SLICE, slice_filter as select_
 from moraflow.functions.headers import canonical_names
 from moraflow.plans import archive as A
 from moraflow.plans import calendar as C
+from moraflow.plans import collection as K
 from moraflow.plans import history as H
 from moraflow.plans import ingest as I
 from moraflow.plans import meta as M
@@ -206,7 +207,10 @@ def contract_detail_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detail_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.detail_sample(contract_detail_view(spark, tables_dir))
+    """A repeatable sample of the detail view.  Its fact rows are picked first, so that
+    only their dimension members are looked up."""
+    star = derived_star(spark, tables_dir)
+    return R.ordered_detail(star.detail_of_few(R.first_rows(star.fact)))
 
 
 def masked_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,15 +226,21 @@ def masked_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contracts_by_distributor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.contracts_by_distributor(contract_detail_view(spark, tables_dir))
+    return R.contracts_by_distributor(derived_star(spark, tables_dir).fact)
 
 
 def contracts_by_officer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.contracts_by_officer(contract_detail_view(spark, tables_dir))
+    star = derived_star(spark, tables_dir)
+    return R.contracts_by_officer(star.fact, star.members("oficial_credito"))
 
 
 def top_collectors(spark: SparkSession, tables_dir: str, k: int = 10, por: str = "distribuidor") -> DataFrame:
-    return R.top_collectors(contract_detail_view(spark, tables_dir), k, por)
+    """The distributors (or salespeople, ``por="vendedor"``) with most overdue money."""
+    star = derived_star(spark, tables_dir)
+    rows = star.fact
+    if por == "vendedor":
+        rows = rows.join(star.members("oficial_credito").select("oficial_credito_hash", "vendedor"), "oficial_credito_hash", "left")
+    return R.top_collectors(rows, k, por)
 
 
 def dimension_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,6 +277,22 @@ def linked_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_customers(T.staged_reports(spark, tables_dir))
 
 
+def collection_call_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers in arrears at any lender, what they owe and how to reach them."""
+    star = derived_star(spark, tables_dir)
+    return K.collection_call_list(star.fact, star.members("cliente"), star.staging)
+
+
+def instalment_forecast(spark: SparkSession, tables_dir: str, meses: int = 6) -> DataFrame:
+    """Each lender's instalment income of the next ``meses`` calendar months."""
+    return K.instalment_forecast(derived_star(spark, tables_dir).fact, meses)
+
+
+def payer_segments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """All customers in ``k`` segments of similar payment behaviour."""
+    return K.payer_segments(derived_star(spark, tables_dir).fact, k)
+
+
 # -- the keyed star -----------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ PHONES = ["telefono_1", "telefono_2", "telefono_final", "telefono_ref"]
 MIN_DIGITS = 7
 
 
-def _present(name: str) -> Column:
+def present(name: str) -> Column:
     """The exact text, or NULL if it says nothing."""
     return F.when(~F.lower(F.trim(F.col(name))).isin("", "null"), F.col(name))
 
@@ -22,8 +22,8 @@ def linked_customers(staging: DataFrame) -> DataFrame:
     A device or number shared by n customers links each of them to the smallest one, so
     it makes n - 1 links however common it is, and never all pairs."""
     digits = [F.regexp_replace(p, "[^0-9]", "") for p in PHONES]
-    shared = [F.concat(F.lit("imei "), _present("imei")), *(F.when(F.length(d) >= MIN_DIGITS, F.concat(F.lit("tel "), d)) for d in digits)]
-    rows = staging.select(_present("cedula").alias("cedula"), F.array_distinct(F.array_compact(F.array(*shared))).alias("shared")).where("cedula is not null")
+    shared = [F.concat(F.lit("imei "), present("imei")), *(F.when(F.length(d) >= MIN_DIGITS, F.concat(F.lit("tel "), d)) for d in digits)]
+    rows = staging.select(present("cedula").alias("cedula"), F.array_distinct(F.array_compact(F.array(*shared))).alias("shared")).where("cedula is not null")
     held = rows.select("cedula", F.explode("shared").alias("shared")).distinct()
     first = held.groupBy("shared").agg(F.min("cedula").alias("first"))
     links = held.join(first, "shared").where("cedula <> first").select(F.col("cedula").alias("src"), F.col("first").alias("dst"))

@@ -6,8 +6,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moraflow.config import materialize
+from moraflow.functions.keys import officer_hash
 from moraflow.operators import dimensions as D
 from moraflow.operators.slices import unusable_slices, usable_rows, with_feed_order
 from moraflow.operators.star import detail_view, fact_rows
@@ -59,3 +61,15 @@ class DerivedStar:
     def detail(self) -> DataFrame:
         members = self.all_members()
         return detail_view(self.fact, members)
+
+    def detail_of_few(self, rows: DataFrame) -> DataFrame:
+        """The detail view of some fact rows, few enough to broadcast.  Members are put
+        together from the staged rows that share a key with them."""
+        rows = materialize(rows, "few-fact-rows")
+        ordered = self.ordered.withColumn("oficial_credito_hash", officer_hash())
+        members = {
+            s.name: D.members(s, ordered.join(F.broadcast(rows.select(s.natural_key).distinct()), s.natural_key, "left_semi"))
+            for s in D.ALL
+            if s.name not in ("empresa", "distribuidor")
+        }
+        return detail_view(rows, members)

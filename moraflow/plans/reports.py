@@ -43,31 +43,39 @@ def days_status_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-def contracts_by_distributor(detail: DataFrame) -> DataFrame:
+def contracts_by_distributor(fact: DataFrame) -> DataFrame:
     """Contract snapshots per point of sale, largest first."""
     return (
-        detail.where(F.col("distribuidor").isNotNull())
+        fact.where(F.col("distribuidor").isNotNull())
         .groupBy("distribuidor")
         .agg(F.count(F.lit(1)).alias("contratos"))
         .orderBy(F.col("contratos").desc(), F.col("distribuidor").asc())
     )
 
 
-def contracts_by_officer(detail: DataFrame) -> DataFrame:
+def contracts_by_officer(fact: DataFrame, officers: DataFrame) -> DataFrame:
     """Contract snapshots per salesperson, request officer and contract
-    officer; NULL is its own group."""
+    officer; NULL is its own group.  Rows are counted by officer set before the
+    sets' names are looked up."""
     keys = ["vendedor", "oficial_credito_solicitud", "oficial_credito_contrato"]
     return (
-        detail.groupBy(*keys)
+        fact.groupBy("oficial_credito_hash")
         .agg(F.count(F.lit(1)).alias("contratos"))
+        .join(officers, "oficial_credito_hash", "left")
+        .groupBy(*keys)
+        .agg(F.sum("contratos").alias("contratos"))
         .orderBy(F.col("contratos").desc(), *[F.col(k).asc_nulls_first() for k in keys])
     )
 
 
-def detail_sample(detail: DataFrame, n: int = 100) -> DataFrame:
+def ordered_detail(rows: DataFrame) -> DataFrame:
+    return rows.orderBy("fecha_carga", "empresa", "numero_contrato")
+
+
+def first_rows(fact: DataFrame, n: int = 100) -> DataFrame:
     """A repeatable sample: the first ``n`` rows by date, lender, contract.
     The limit is the feature; Spark runs it as a per-partition top-n."""
-    return detail.orderBy("fecha_carga", "empresa", "numero_contrato").limit(n)
+    return ordered_detail(fact).limit(n)
 
 
 def dimension_sizes(members: dict[str, DataFrame]) -> DataFrame:
@@ -82,14 +90,14 @@ def dimension_sizes(members: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def top_collectors(detail: DataFrame, k: int = 10, por: str = "distribuidor") -> DataFrame:
+def top_collectors(rows: DataFrame, k: int = 10, por: str = "distribuidor") -> DataFrame:
     """Top ``k`` distributors or salespeople per snapshot and lender by
     overdue money, ties by name.  The ranking window is partitioned by slice
     and runs after the aggregation, so it sees one row per (slice, name)."""
     if por not in ("distribuidor", "vendedor"):
         raise ValueError("por must be 'distribuidor' or 'vendedor'")
     grouped = (
-        detail.where(F.col(por).isNotNull())
+        rows.where(F.col(por).isNotNull())
         .groupBy("fecha_carga", "empresa", F.col(por).alias("nombre"))
         .agg(
             F.coalesce(_sum_amount("valor_en_mora"), F.lit(0).cast(S.AMOUNT_SUM)).alias("total_mora"),
