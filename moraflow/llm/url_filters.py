@@ -14,7 +14,9 @@ verdicts; an empty table gives an empty result; extra columns are ignored.
 from __future__ import annotations
 
 import string
+import zlib
 from collections.abc import Iterator, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -32,26 +34,12 @@ RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-#: Hosts and paths made up to show the classifier what to block and what not.
-BLOCKED_URLS = (
-    "casino-royal.test/play", "online-casino.test/bonus", "free-casino-spins.test/", "best-bets.test/odds", "free-bets-today.test/",
-    "cheap-pills.test/buy", "pills-discount.test/order", "buy-cheap-meds.test/", "adult-videos.test/watch", "adult-chat.test/",
-    "xxx-movies.test/free", "spam-links.test/", "link-farm.test/seo", "seo-spam-farm.test/links", "ads-server.test/banner",
-    "track-ads.test/click", "click-track.test/ads", "win-money-fast.test/", "casino-win-big.test/jackpot", "payday-loans.test/apply",
-    "fast-loans.test/cash", "warez-downloads.test/crack", "keygen-crack.test/free", "hot-singles.test/adult", "poker-bets.test/win",
-)
-ALLOWED_URLS = (
-    "city-library.test/catalogue", "news.test/world/2021", "blog.garden.test/tomatoes", "www.school.test/timetable", "docs.software.test/guide",
-    "museum.test/visit", "weather.test/today", "recipes.test/bread", "university.test/research/papers", "m.trains.test/times",
-    "history.test/en/rome", "science.test/articles/42", "www.music.test/lessons", "forum.bikes.test/repair", "health.test/advice/sleep",
-    "government.test/services", "wiki.test/en/river", "travel.test/de/berlin", "photos.test/album/7", "football.test/results",
-    "theatre.test/fr/programme", "maths.test/theorem", "other.test/en/12", "weather.test/es/madrid", "the-times.test/letters",
-    "blog.thoughts.test/en/5", "thirteen.test/index.html", "northern.test/about", "www.lessons.test/fr/3", "station.test/map",
-)
+#: One labelled URL a line: ``block`` or ``allow``, then host and path.
+LABELLED_URLS = Path(__file__).with_name("labelled_urls.txt")
 BUCKET_BITS = 16
 GRAMS = (3, 4, 5)
 #: A URL is blocked from this chance upwards.
-MIN_CHANCE = 0.35
+MIN_CHANCE = 0.65
 _U = np.uint64
 
 
@@ -91,10 +79,16 @@ def _sparse(block: X.Block) -> linear.Sparse:
     return offsets, keys & ((1 << BUCKET_BITS) - 1), np.repeat(np.maximum(counts, 1) ** -0.5, counts)
 
 
-def train(spark: SparkSession, blocked: Sequence[str] = BLOCKED_URLS, allowed: Sequence[str] = ALLOWED_URLS) -> linear.LinearModel:
-    """Fit the classifier on labelled hosts with paths; 1 stands for blocked.  The
-    table is too small to spare rows for calibration, so all of them train."""
-    rows = [(url, 1, 1) for url in blocked] + [(url, 0, 1) for url in allowed]
+def labelled_urls(path: Path = LABELLED_URLS) -> list[tuple[str, int]]:
+    """Hosts with paths, and 1 for those to block."""
+    rows = [line.split(" ", 1) for line in path.read_text(encoding="utf-8").splitlines() if line]
+    return [(url, int(verdict == "block")) for verdict, url in rows]
+
+
+def train(spark: SparkSession, urls: Sequence[tuple[str, int]] | None = None) -> linear.LinearModel:
+    """Fit the classifier on labelled hosts with paths; 1 stands for blocked.  A fifth of
+    them, picked by a hash of the URL, is kept apart to calibrate the chances."""
+    rows = [(url, label, zlib.crc32(url.encode()) % 5) for url, label in (labelled_urls() if urls is None else urls)]
     return linear.fit(spark.createDataFrame(rows, "text string, label int, fold int"), _sparse, 1 << BUCKET_BITS, reg=1e-3)
 
 

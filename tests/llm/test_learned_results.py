@@ -134,3 +134,20 @@ def test_widely_copied_passages_are_found(spark, every):
     found = benchmark_leaks.leaked_items(documents, spark.createDataFrame([(1, passage)], "item_id long, text string")).collect()
     assert {r["doc_id"] for r in found} == set(range(0, 60, every))
     assert min(r["cosine"] for r in found) > 0.99
+
+
+def test_url_classifier_on_held_out_urls(spark):
+    """Every labelled URL is judged once by a model that never saw it."""
+    urls = url_filters.labelled_urls()
+    blocked = found = right = 0
+    for part in range(4):
+        model = url_filters.train(spark, [u for i, u in enumerate(urls) if i % 4 != part])
+        apart = [(i, f"https://{url}", label) for i, (url, label) in enumerate(urls) if i % 4 == part]
+        pages = spark.createDataFrame(apart, "page_id long, url string, label int")
+        labels = {i: label for i, _, label in apart}
+        for r in url_filters.judge(pages, model, rules=()).collect():
+            blocked += labels[r.page_id]
+            found += r.verdict == "block"
+            right += r.verdict == "block" and labels[r.page_id]
+    print(f"precision {right / found:.3f}, recall {right / blocked:.3f} of {blocked}")
+    assert right / found >= 0.9 and right / blocked >= 0.8
