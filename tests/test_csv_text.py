@@ -74,3 +74,42 @@ def test_parts_of_files_in_a_folder(spark, files, tmp_path):
     assert lines.where(F.col("path").endswith("long 1")).select("block").distinct().count() > 5
     found = {(r["path"].rpartition("/")[2], r["record_no"], tuple(r["fields"])) for r in parse_lines(lines).readable().collect()}
     assert found == {r for n, d in files.items() for r in expected_records(n, d)} | {("latin", 0, ("a", "b")), ("latin", 1, ("1", "é"))}
+
+
+def test_one_file_keeps_many_tasks_busy(spark):
+    data = "".join(f"{k};x\n" for k in range(500)).encode()
+    table = spark.createDataFrame([("a", bytearray(data), ";", None)], "path string, content binary, delimitador string, encoding string")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        lines = content_lines(table, 100).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len({r["task"] for r in lines}) > 1
+    assert [r["line"] for r in sorted(lines, key=lambda r: (r["block"], r["nth"])) if r["line"]] == data.decode().split()
+
+
+def test_blocks_of_any_encoding(spark):
+    """Text whose bytes look like line feeds in the wrong place: U+0A0A and U+0D0A."""
+    text = "a;b\n" + "".join(f"{k};\u0a0a\u0d0a\u010a\n" for k in range(40)) + "z;" + "y" * 20_000 + "\nlast;1"
+    plain = "a;b\n" + "".join(f"{k};é\n" for k in range(40)) + "last;1"
+    files = {
+        "utf-16": text.encode("utf-16"),
+        "UTF-16 ": b"\xfe\xff" + text.encode("utf-16-be"),
+        "utf16": text.encode("utf-16-le"),
+        "utf-16-be": text.encode("utf-16-be"),
+        "utf-8": text.encode(),
+        "utf-8-sig": text.encode("utf-8-sig"),
+        "utf-32": text.encode("utf-32"),
+        "windows-1252": plain.encode("cp1252"),
+        "cp037": plain.encode("cp037"),
+    }
+    table = spark.createDataFrame([(n, bytearray(d), ";", n) for n, d in files.items()], "path string, content binary, delimitador string, encoding string")
+    lines = {}
+    for r in sorted(content_lines(table, 64).collect(), key=lambda r: (r["block"], r["nth"])):
+        lines.setdefault(r["path"], []).append((r["block"], r["line"]))
+    for name in files:
+        assert [x for _, x in lines[name]] == (plain if name in ("windows-1252", "cp037") else text).split("\n"), name
+    cut = {n for n, found in lines.items() if len({b for b, _ in found}) > 1}
+    assert cut == set(files) - {"utf-8-sig", "utf-32", "cp037"}
