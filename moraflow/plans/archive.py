@@ -51,7 +51,9 @@ def archive_months(wh: Warehouse, since: dt.date) -> list[str]:
         if not before:
             continue
         folder = f"{table}-{uuid.uuid4().hex}"
-        old.hint("rebalance", MONTH).write.mode("errorifexists").partitionBy(MONTH).parquet(f"{wh.archive_path}/{folder}")
+        # Each file of a live table lies within one month, so the copy needs no shuffle to
+        # have no more files than the original.
+        old.write.mode("errorifexists").partitionBy(MONTH).parquet(f"{wh.archive_path}/{folder}")
         if _fingerprints(_read(wh, folder, old)) != before:
             raise ArchiveCheckError(f"{table}: the archived copy differs from the live rows")
         moved += [(table, month, folder) for month in before]
