@@ -4,9 +4,11 @@ import csv
 import io
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from moraflow.sources import csv_text
 from moraflow.sources.csv_text import content_lines, folder_lines, parse_lines
 
 ODD_FILES = {
@@ -113,3 +115,19 @@ def test_blocks_of_any_encoding(spark):
         assert [x for _, x in lines[name]] == (plain if name in ("windows-1252", "cp037") else text).split("\n"), name
     cut = {n for n, found in lines.items() if len({b for b, _ in found}) > 1}
     assert cut == set(files) - {"utf-8-sig", "utf-32", "cp037"}
+
+
+@pytest.mark.parametrize("encoding", ["windows-1252", "utf-16", "utf-16-be"])
+def test_python_decodes_single_lines(spark, monkeypatch, encoding):
+    """Workers get many rows at a time, so what they hold must not grow with the file."""
+    text = "".join(f"{k};\u0a05\u0100\n\n" if "16" in encoding else f"{k};’\n\n" for k in range(2000))
+    table = spark.createDataFrame([("f", bytearray(text.encode(encoding)), ";", encoding)], "path string, content binary, delimitador string, encoding string")
+    lines = [r["line"] for r in content_lines(table).orderBy("block", "nth").collect()]
+    assert lines == text.removesuffix("\n").split("\n")
+
+    @F.pandas_udf("string")
+    def size(content: pd.Series, encoding: pd.Series) -> pd.Series:
+        return content.map(len).astype(str)
+
+    monkeypatch.setattr(csv_text, "_decoded_elsewhere", size)
+    assert content_lines(table).agg(F.max(F.col("line").cast("int"))).first()[0] < 20
