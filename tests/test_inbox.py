@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from moraflow import schemas as S
-from moraflow.plans import jobs
+from moraflow.plans import ingest, jobs
 from tests.conftest import data_dir
 
 
@@ -180,3 +180,16 @@ def test_snapshot_dates(spark, tables):
             except ValueError:
                 exp = (None, False)
         assert got[path] == exp
+
+
+def test_records_do_not_carry_header_lists(spark):
+    """Made-up report.  What is known of a file's header must not be copied with each record."""
+    content = bytearray("Nº CONTRATO;COSTO;OTRA\nC-1;1.234,56;x\nC-2;null;y\n".encode())
+    row = ("/in/A 01-07-2026.csv", dt.datetime(2026, 7, 1), len(content), content)
+    inbox = spark.createDataFrame([row], "path string, modification_time timestamp, length long, content binary")
+    feeds = spark.createDataFrame([("A", "/in", "A *.csv", ";", "utf-8", 1)], "empresa string, inbox string, patron string, delimitador string, encoding string, orden int")
+    typed = ingest.typed(ingest.deliveries(inbox, feeds, dt.date(2026, 7, 4)))
+    assert not [name for name, kind in typed.dtypes if kind.startswith("array")]
+    found = typed.select("numero_contrato", "costo", "entrada", "valido", "empresa", "fecha_carga").orderBy("record_no").collect()
+    day = dt.date(2026, 7, 1)
+    assert [tuple(r) for r in found] == [("C-1", Decimal("1234.56"), None, True, "A", day), ("C-2", None, None, True, "A", day)]
